@@ -45,13 +45,23 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element; ``start``/``end`` bound its descendants in ``doc.elements``.
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
+    Elements are created in document order and only open elements gain
+    children, so an element's descendants are a contiguous slice of the
+    document's element list.
+    """
+
+    __slots__ = ("tag", "attrs", "children", "parent", "doc", "start", "end")
+
+    def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None", doc=None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.doc = doc
+        self.start = 0
+        self.end = None
 
     def text(self) -> str:
         """Concatenated descendant text, untrimmed (DOM ``textContent``)."""
@@ -67,20 +77,23 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order (not including self)."""
-        stack = list(reversed([c for c in self.children if not isinstance(c, str)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if not isinstance(c, str)]))
+        elements = self.doc.elements
+        end = len(elements) if self.end is None else self.end
+        return iter(elements[self.start + 1:end])
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
+        self.root = Element("#document", {}, None, self)
+        self.root.start = -1
+        self.elements: list[Element] = []
         self.stack: list[Element] = [self.root]
 
     def _pop_through(self, index: int) -> None:
+        end = len(self.elements)
+        for el in self.stack[index:]:
+            el.end = end
         del self.stack[index:]
 
     def _close_open(self, tag: str, barrier: frozenset) -> None:
@@ -102,14 +115,18 @@ class _TreeBuilder(HTMLParser):
             for other in ("dd", "dt"):
                 self._close_open(other, SPECIAL - {"address", "div", "p", "dd", "dt"})
         elif tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._pop_through(len(self.stack) - 1)
         elif tag == "a":
             self._close_open("a", frozenset())
         current = self.stack[-1]
-        element = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, current)
+        element = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, current, self)
+        element.start = len(self.elements)
+        self.elements.append(element)
         current.children.append(element)
         if tag not in VOID:
             self.stack.append(element)
+        else:
+            element.end = element.start + 1
 
     def handle_startendtag(self, tag, attrs):
         # HTML5 ignores the self-closing flag on non-void elements.
@@ -139,6 +156,8 @@ def parse(html: str | None) -> Element:
     if html:
         builder.feed(html)
         builder.close()
+    builder._pop_through(1)
+    builder.root.end = len(builder.elements)
     return builder.root
 
 

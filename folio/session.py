@@ -41,6 +41,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df):
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    Large tables already scan in many splits and are left alone (no
+    shuffle); a small file that scans as one split would otherwise run a
+    CPU-heavy Python step in a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``folio`` importable on the Python workers (once per context).
 
