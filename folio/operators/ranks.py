@@ -90,19 +90,25 @@ def global_running_sum(df: DataFrame, order_cols: list[str], out: str,
     ``order_cols`` must order rows totally (add a tie-break column); rows
     must have no NULL in them.
     """
-    if n is None:
-        n = df.count()
-    bounds = choose_bounds(df, order_cols, n, buckets)
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    bucketed = df.withColumn("_bucket", _bucket_expr(order_cols, bounds)).withColumn("_w", w_col)
-    sizes = sorted((r[0], r[1]) for r in
-                   bucketed.groupBy("_bucket").agg(F.sum("_w")).collect())
-    offsets = [0] * (len(bounds) + 1)
-    total = 0
-    size_by_bucket = dict(sizes)
-    for b in range(len(offsets)):
-        offsets[b] = total
-        total += int(size_by_bucket.get(b, 0) or 0)
+    weighted = df.withColumn("_w", w_col)
+    if n is None or weight is not None:
+        row = weighted.agg(F.count(F.lit(1)), F.sum("_w")).first()
+        n, grand = int(row[0]), int(row[1] or 0)
+    else:
+        grand = n
+    bounds = choose_bounds(df, order_cols, n, buckets)
+    bucketed = weighted.withColumn("_bucket", _bucket_expr(order_cols, bounds))
+    if not bounds:
+        offsets, total = [0], grand
+    else:
+        size_by_bucket = dict((r[0], r[1]) for r in
+                              bucketed.groupBy("_bucket").agg(F.sum("_w")).collect())
+        offsets = [0] * (len(bounds) + 1)
+        total = 0
+        for b in range(len(offsets)):
+            offsets[b] = total
+            total += int(size_by_bucket.get(b, 0) or 0)
     win = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),

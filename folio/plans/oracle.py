@@ -1,0 +1,3 @@
+"""Reference SQL of the jobs, for DuckDB over the same tables (filled per job)."""
+
+ORACLE_SQL: dict[str, str] = {}
