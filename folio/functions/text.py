@@ -143,3 +143,9 @@ def label_list(c: str | Column, label: str, trailer: str = "Редактиров
         pieces,
         lambda p, i: F.when(i == last, F.replace(p, F.lit(trailer), F.lit(""))).otherwise(p),
     )
+
+
+def key_sql(col: str, base: str = SITE_BASE) -> str:
+    """The key rule as DuckDB SQL over the column ``col`` (for reference queries)."""
+    stripped = f"regexp_replace({col}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+    return f"nullif(replace({stripped}, '{base}', ''), '')"

@@ -440,3 +440,237 @@ def approx_distinct_authors(spark: SparkSession, base: str) -> DataFrame:
 def rank_bucket_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Approximate deciles of the shop's vote counts."""
     return approx.approx_deciles(tables.books(spark, base), "votes_count_litres")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables as views, stating what the jobs above return.
+
+
+def _top_sql(col: str, n: int) -> str:
+    return f"""
+select row_number() over (order by count(*) desc, {col})::int as rank, {col},
+       count(*)::bigint as count
+from books where {col} is not null group by {col}
+order by rank limit {n}"""
+
+
+LABEL_MAP_SQL = """
+select label, arg_min(category, (priority, category)) as category
+from genre_taxonomy group by label"""
+
+TOP_AUTHORS_SQL = _top_sql("author", 20)
+TOP_LISTING_YEARS_SQL = _top_sql("date_litres", 5)
+TOP_RIGHTS_HOLDERS_SQL = _top_sql("rights", 15)
+TOP_TRANSLATORS_SQL = _top_sql("translator", 20)
+TOP_RAW_GENRES_SQL = _top_sql("genre", 25)
+
+CATEGORY_COUNTS_SQL = f"""
+with m as ({LABEL_MAP_SQL})
+select m.category, count(*)::bigint as count
+from books b join m on b.genre = m.label group by m.category"""
+
+TOP_GENRE_CATEGORIES_SQL = f"""
+with c as ({CATEGORY_COUNTS_SQL})
+select row_number() over (order by count desc, category)::int as rank, category, count
+from c order by rank limit 10"""
+
+CATALOGUE_SIZE_SQL = "select count(*)::bigint as records from books"
+
+SAVE_COUNT_REPORT_SQL = f"""
+with t as ({TOP_GENRE_CATEGORIES_SQL})
+select 0 as line_no, 'Top-' || (select count(*) from t) || ':' as line
+union all
+select rank as line_no, rank || '. (''' || category || ''', ' || count || ')' from t"""
+
+TOP_BREAKDOWN_SQL = f"""
+with t as ({TOP_AUTHORS_SQL})
+select 'total' as node, null::varchar as parent, sum(count)::bigint as count from t
+having count(*) > 0
+union all
+select author, 'total', count from t"""
+
+SORTED_VALUE_COUNTS_SQL = """
+select row_number() over (order by count(*) desc, author)::bigint as position, author,
+       count(*)::bigint as count
+from books where author is not null group by author"""
+
+VALUE_COUNTS_SQL = "select genre, count(*)::bigint as count from books group by genre"
+
+POOLED_VALUE_COUNTS_SQL = """
+select value, count(*)::bigint as count from (
+  select award_bestseller as value from books union all
+  select award_hit from books union all
+  select mark_free from books) where value is not null group by value"""
+
+CATEGORIZE_GENRES_SQL = f"""
+with m as ({LABEL_MAP_SQL})
+select b._id, b.genre, m.category from books b join m on b.genre = m.label"""
+
+TOP_TAGS_SQL = """
+with t as (
+  select distinct _id, unnest(tags_all) as tag from books)
+select row_number() over (order by count(*) desc, tag)::int as rank, tag, count(*)::bigint as count
+from t where tag is not null and tag <> '' group by tag order by rank limit 30"""
+
+CATEGORY_YEAR_COUNTS_SQL = f"""
+with m as ({LABEL_MAP_SQL})
+select m.category, b.date_litres, count(*)::bigint as count
+from books b join m on b.genre = m.label where b.date_litres is not null
+group by m.category, b.date_litres"""
+
+TOP_AUTHORS_PER_CATEGORY_SQL = f"""
+with m as ({LABEL_MAP_SQL}),
+c as (select m.category, b.author, count(*)::bigint as count
+      from books b join m on b.genre = m.label where b.author is not null
+      group by m.category, b.author),
+r as (select category, row_number() over (partition by category order by count desc, author)::int
+             as rank, author, count from c)
+select category, rank, author, count from r where rank <= 3"""
+
+LISTING_YEAR_BREAKDOWN_SQL = """
+select date_litres, count(*)::bigint as count,
+       count(*) / sum(count(*)) over () as share
+from books where date_litres is not null group by date_litres"""
+
+COMPLETE_ROWS_SQL = """
+select _id, date_litres, date_writing from books
+where date_litres is not null and date_writing is not null"""
+
+NONZERO_PAIRS_SQL = """
+select _id, average_rating_litres, average_rating_livelib from books
+where average_rating_litres is not null and average_rating_livelib is not null
+  and average_rating_litres <> 0 and average_rating_livelib <> 0"""
+
+
+def _nan_null(expr: str) -> str:
+    return f"case when isnan({expr}) then null else {expr} end"
+
+
+def _spearman_sql(x: str, y: str, where: str) -> str:
+    return f"""
+with k as (select {x} as x, {y} as y from books where {where}),
+r as (select rank() over (order by x) + (count(*) over (partition by x) - 1) / 2.0 as ax,
+             rank() over (order by y) + (count(*) over (partition by y) - 1) / 2.0 as ay from k)
+select count(*)::bigint as n, {_nan_null('corr(ax, ay)')} as spearman from r"""
+
+
+def _both(x: str, y: str, nonzero: bool) -> str:
+    cond = f"{x} is not null and {y} is not null"
+    return cond + (f" and {x} <> 0 and {y} <> 0" if nonzero else "")
+
+
+SPEARMAN_SQL = _spearman_sql("volume", "citations", _both("volume", "citations", False))
+
+
+def _rank_fit_sql(x: str, y: str, nonzero: bool, with_spearman: bool, with_stderr: bool) -> str:
+    cols = ["count(*)::bigint as n"]
+    if with_spearman:
+        cols.append(f"{_nan_null('corr(ax, ay)')} as spearman")
+    cols += [f"{_nan_null('regr_slope(oy, ox)')} as slope",
+             f"{_nan_null('regr_intercept(oy, ox)')} as intercept",
+             f"{_nan_null('corr(ox, oy)')} as r"]
+    if with_stderr:
+        cols.append("case when count(*) >= 3 then sqrt(greatest(0, 1 - corr(ox, oy) ^ 2) * "
+                    "var_samp(oy) / (var_samp(ox) * (count(*) - 2))) end as stderr")
+    return f"""
+with k as (select _id, {x} as x, {y} as y from books where {_both(x, y, nonzero)}),
+r as (select rank() over (order by x) + (count(*) over (partition by x) - 1) / 2.0 as ax,
+             rank() over (order by y) + (count(*) over (partition by y) - 1) / 2.0 as ay,
+             row_number() over (order by x, _id) as ox,
+             row_number() over (order by y, _id) as oy from k)
+select {', '.join(cols)} from r"""
+
+
+RATINGS_CORRELATION_SQL = _rank_fit_sql("average_rating_litres", "average_rating_livelib",
+                                        True, True, True)
+VOTES_REVIEWS_CORRELATION_SQL = _rank_fit_sql("votes_count_litres", "reviews_count",
+                                              True, True, True)
+LISTING_WRITING_YEARS_CORRELATION_SQL = _rank_fit_sql("date_litres", "date_writing",
+                                                      False, True, True)
+PRICE_RATING_CORRELATION_SQL = _rank_fit_sql("buy_price", "average_rating_litres",
+                                             True, True, False)
+VOLUME_VOTES_CORRELATION_SQL = _rank_fit_sql("volume", "votes_count_litres", True, True, False)
+LINEAR_FIT_RANKS_SQL = _rank_fit_sql("votes_count_livelib", "reviews_count", True, False, True)
+
+LINEAR_FIT_RAW_SQL = f"""
+select count(*)::bigint as n,
+       {_nan_null('regr_slope(paper_price, buy_price)')} as slope,
+       {_nan_null('regr_intercept(paper_price, buy_price)')} as intercept,
+       {_nan_null('corr(buy_price, paper_price)')} as r,
+       case when count(*) >= 3 then sqrt(greatest(0, 1 - corr(buy_price, paper_price) ^ 2) *
+            var_samp(paper_price) / (var_samp(buy_price) * (count(*) - 2))) end as stderr
+from books where {_both('buy_price', 'paper_price', True)}"""
+
+ORDINAL_RANKS_SQL = """
+select _id, date_writing, row_number() over (order by date_writing, _id)::bigint as rank
+from books where date_writing is not null"""
+
+AVERAGE_RANKS_SQL = """
+select _id, average_rating_litres,
+       rank() over (order by average_rating_litres)
+         + (count(*) over (partition by average_rating_litres) - 1) / 2.0 as rank
+from books where average_rating_litres is not null"""
+
+FITTED_POINTS_SQL = f"""
+with k as (select _id, average_rating_litres as x, average_rating_livelib as y from books
+           where {_both('average_rating_litres', 'average_rating_livelib', True)}),
+r as (select _id, x, y, row_number() over (order by x, _id)::bigint as rank_x,
+             row_number() over (order by y, _id)::bigint as rank_y from k),
+f as (select regr_slope(rank_y, rank_x) as s, regr_intercept(rank_y, rank_x) as i from r)
+select _id, x, y, rank_x, rank_y, s * rank_x + i as fitted from r, f"""
+
+PAIR_MOMENTS_SQL = f"""
+select count(*)::bigint as n, avg(date_litres) as mean_x, avg(date_writing) as mean_y,
+       var_samp(date_litres) as var_x, var_samp(date_writing) as var_y,
+       covar_samp(date_litres, date_writing) as cov_xy,
+       case when var_samp(date_litres) > 0 and var_samp(date_writing) > 0
+            then covar_samp(date_litres, date_writing)
+                 / sqrt(var_samp(date_litres) * var_samp(date_writing)) end as r
+from books where {_both('date_litres', 'date_writing', False)}"""
+
+COVARIANCE_ELLIPSE_SQL = f"""
+with k as (select _id, average_rating_litres as x, average_rating_livelib as y from books
+           where {_both('average_rating_litres', 'average_rating_livelib', True)}),
+r as (select row_number() over (order by x, _id) as rx,
+             row_number() over (order by y, _id) as ry from k),
+m as (select avg(rx) as mx, avg(ry) as my, stddev_samp(rx) as sx, stddev_samp(ry) as sy,
+             greatest(-1, least(1, corr(rx, ry))) as c from r having count(*) >= 2),
+p as (select i::int as i, 2 * pi() * i / 99 as t from range(100) g(i))
+select i, mx + 1.96 * sx * (sqrt(1 + c) * cos(t) - sqrt(1 - c) * sin(t)) / sqrt(2) as x,
+       my + 1.96 * sy * (sqrt(1 + c) * cos(t) + sqrt(1 - c) * sin(t)) / sqrt(2) as y
+from m, p where sx > 0 and sy > 0"""
+
+
+def _spearman_matrix_sql(fields: list[str]) -> str:
+    parts = []
+    for i, a in enumerate(fields):
+        for b in fields[i + 1:]:
+            parts.append(f"""
+select '{a}' as a, '{b}' as b, n, spearman from ({_spearman_sql(a, b, _both(a, b, False))})""")
+    return " union all ".join(parts)
+
+
+SPEARMAN_MATRIX_SQL = _spearman_matrix_sql(MATRIX_FIELDS)
+
+CATEGORY_RATING_CORRELATION_SQL = f"""
+with m as ({LABEL_MAP_SQL}),
+k as (select m.category, b.average_rating_litres as x, b.average_rating_livelib as y
+      from books b join m on b.genre = m.label
+      where {_both('b.average_rating_litres', 'b.average_rating_livelib', True)}),
+r as (select category,
+             rank() over (partition by category order by x)
+               + (count(*) over (partition by category, x) - 1) / 2.0 as ax,
+             rank() over (partition by category order by y)
+               + (count(*) over (partition by category, y) - 1) / 2.0 as ay from k)
+select category, count(*)::bigint as n, {_nan_null('corr(ax, ay)')} as spearman
+from r group by category"""
+
+RATING_REGRESSION_PREDICTIONS_SQL = f"""
+with f as (select regr_intercept(average_rating_livelib, average_rating_litres) as a,
+                  regr_slope(average_rating_livelib, average_rating_litres) as b
+           from books where {_both('average_rating_litres', 'average_rating_livelib', True)})
+select _id, average_rating_litres, a + b * average_rating_litres as predicted
+from books, f
+where average_rating_litres is not null and average_rating_litres <> 0
+  and (average_rating_livelib is null or average_rating_livelib = 0) and b is not null
+  and not isnan(b)"""

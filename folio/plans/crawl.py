@@ -197,3 +197,38 @@ def stale_records(spark: SparkSession, base: str) -> DataFrame:
                                               "average_rating_litres"), "key", "_id")
     page_records = _parse_latest(tables.book_pages(spark, base), only=stored)
     return quality.stale_records(stored, page_records)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the tables as views, stating what the jobs above return.
+
+READ_LINK_LIST_SQL = "select file, pos, line from link_lines where pos >= 100"
+
+LINK_KEYS_SQL = f"select file, pos, {tx.key_sql('line')} as key from link_lines"
+
+DISTINCT_LINK_KEYS_SQL = f"""
+with k as (select file, pos, {tx.key_sql('line')} as key from link_lines)
+select key, arg_min(file, (file, pos)) as first_file, arg_min(pos, (file, pos)) as first_pos,
+       count(*)::bigint as lines
+from k where key is not null group by key"""
+
+UNSEEN_KEYS_SQL = f"""
+with p as (select {tx.key_sql('url')} as key, fetched_at from book_pages)
+select key, count(*)::bigint as pages, min(fetched_at) as first_fetched from p
+where key is not null and key not in (select key from books where key is not null)
+group by key"""
+
+UNFETCHED_LINKS_SQL = f"""
+with l as (select {tx.key_sql('line')} as key from link_lines),
+p as (select {tx.key_sql('url')} as key from book_pages)
+select key, count(*)::bigint as lines from l
+where key is not null
+  and key not in (select key from books where key is not null)
+  and key not in (select key from p where key is not null)
+group by key"""
+
+REFETCHED_PAGES_SQL = f"""
+with p as (select {tx.key_sql('url')} as key, fetched_at from book_pages)
+select key, count(distinct fetched_at)::bigint as fetches, min(fetched_at) as first_fetched,
+       max(fetched_at) as last_fetched
+from p where key is not null group by key having count(distinct fetched_at) >= 2"""
