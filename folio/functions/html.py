@@ -11,8 +11,10 @@ exercise, so the tree matches what a browser builds:
   self-closing slash on other elements is ignored;
 * a new ``li`` closes an open ``li``, ``dt``/``dd`` close each other, and a
   block-level start tag closes an open ``p``;
-* an end tag closes the nearest open element of that name unless a
-  structural element lies in between, in which case it is ignored;
+* the end tag of a block element closes it, and everything opened inside
+  it, when it is in scope; any other end tag closes the nearest open
+  element of that name unless a structural element lies in between, in
+  which case it is ignored;
 * entities in text and attribute values are decoded;
 * anything left open is closed at the end of the document.
 """
@@ -43,6 +45,14 @@ FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# End tags that close the matching element anywhere in scope, across other elements.
+BLOCK_END = frozenset("""address article aside blockquote button center details dialog dir div
+    dl fieldset figcaption figure footer form header hgroup listing main menu nav ol pre section
+    summary ul p li dd dt h1 h2 h3 h4 h5 h6 table body html""".split())
+
+# Elements that bound an "in scope" search.
+SCOPE = frozenset("applet caption html table td th marquee object template".split())
+
 
 class Element:
     """An element; ``start``/``end`` bound its descendants in ``doc.elements``.
@@ -135,6 +145,18 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID:
             return
+        if tag in BLOCK_END:
+            barrier = SCOPE | ({"ol", "ul"} if tag == "li" else set()) \
+                | ({"button"} if tag == "p" else set())
+            names = HEADINGS if tag in HEADINGS else {tag}
+            for i in range(len(self.stack) - 1, 0, -1):
+                node = self.stack[i]
+                if node.tag in names:
+                    self._pop_through(i)
+                    return
+                if node.tag in barrier:
+                    return
+            return
         if tag in FORMATTING:
             self._close_open(tag, frozenset({"html", "body", "table", "td", "th"}))
             return
