@@ -83,20 +83,23 @@ def choose_bounds(df: DataFrame, cols: list[str], n: int, buckets: int | None =
 
 def global_running_sum(df: DataFrame, order_cols: list[str], out: str,
                        weight: str | None = None, n: int | None = None,
-                       buckets: int | None = None) -> tuple[DataFrame, int]:
+                       buckets: int | None = None,
+                       total: int | None = None) -> tuple[DataFrame, int]:
     """Add ``out`` = inclusive running sum of ``weight`` (1 per row when None)
     in the global order of ``order_cols``, and return the grand total.
 
     ``order_cols`` must order rows totally (add a tie-break column); rows
-    must have no NULL in them.
+    must have no NULL in them.  ``n`` (an upper bound of the row count, used
+    to size the buckets) and ``total`` (the sum of the weights) save a pass
+    when the caller knows them.
     """
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     weighted = df.withColumn("_w", w_col)
-    if n is None or weight is not None:
+    if n is not None and (weight is None or total is not None):
+        grand = n if weight is None else total
+    else:
         row = weighted.agg(F.count(F.lit(1)), F.sum("_w")).first()
         n, grand = int(row[0]), int(row[1] or 0)
-    else:
-        grand = n
     bounds = choose_bounds(df, order_cols, n, buckets)
     bucketed = weighted.withColumn("_bucket", _bucket_expr(order_cols, bounds))
     if not bounds:
@@ -123,10 +126,11 @@ def global_position(df: DataFrame, order_cols: list[str], out: str) -> DataFrame
     return ranked
 
 
-def ordinal_rank(df: DataFrame, col: str, tiebreak: str, out: str = "rank") -> DataFrame:
+def ordinal_rank(df: DataFrame, col: str, tiebreak: str, out: str = "rank",
+                 n: int | None = None) -> DataFrame:
     """Ordinal ranks 1..n of the non-null values of ``col``, ties by ``tiebreak``."""
     kept = df.where(F.col(col).isNotNull())
-    ranked, _ = global_running_sum(kept, [col, tiebreak], out)
+    ranked, _ = global_running_sum(kept, [col, tiebreak], out, n=n)
     return ranked
 
 

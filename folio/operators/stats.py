@@ -45,24 +45,29 @@ def _clamp(c: Column) -> Column:
     return F.when(c.isNull(), c).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
-def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row ``(n, spearman)`` over the rows of ``df`` where x and y are non-null."""
+def spearman(df: DataFrame, x: str, y: str, n: int | None = None) -> DataFrame:
+    """One row ``(n, spearman)`` over the rows of ``df`` where x and y are non-null.
+
+    ``n``, when given, is the number of such rows (saves one pass).
+    """
     kept = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    if n is None:
+        n = kept.count()
     pairs = kept.groupBy(x, y).agg(F.count(F.lit(1)).alias("_c"))
-    return _spearman_from_pairs(pairs, x, y)
+    return _spearman_from_pairs(pairs, x, y, n)
 
 
-def _weighted_ranks(pairs: DataFrame, col: str, out: str) -> tuple[DataFrame, int]:
+def _weighted_ranks(pairs: DataFrame, col: str, out: str, n: int) -> DataFrame:
     """Average ranks of the distinct values of ``col`` in a (value..., _c) pair table."""
     counts = pairs.groupBy(col).agg(F.sum("_c").alias("count"))
-    cum, n = global_running_sum(counts, [col], "_end", weight="count")
-    return cum.select(col, (F.col("_end") - (F.col("count") - 1) / 2.0).alias(out)), n
+    cum, _ = global_running_sum(counts, [col], "_end", weight="count", n=n, total=n)
+    return cum.select(col, (F.col("_end") - (F.col("count") - 1) / 2.0).alias(out))
 
 
-def _spearman_from_pairs(pairs: DataFrame, x: str, y: str) -> DataFrame:
+def _spearman_from_pairs(pairs: DataFrame, x: str, y: str, n: int) -> DataFrame:
     spark = pairs.sparkSession
-    rx, n = _weighted_ranks(pairs, x, "_rx")
-    ry, _ = _weighted_ranks(pairs, y, "_ry")
+    rx = _weighted_ranks(pairs, x, "_rx", n)
+    ry = _weighted_ranks(pairs, y, "_ry", n)
     if n == 0:
         return spark.createDataFrame([(0, None)], "n bigint, spearman double")
     mid = (n + 1) / 2.0
@@ -162,13 +167,66 @@ def pair_moments(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def ranked_pairs(df: DataFrame, id_col: str, x: str, y: str) -> DataFrame:
-    """``(id, x, y, rank_x, rank_y)``: ordinal ranks of both columns, ties by id."""
-    base = df.select(id_col, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    rx = ordinal_rank(base.select(id_col, x), x, id_col, "rank_x").select(id_col, "rank_x")
-    ry = ordinal_rank(base.select(id_col, y), y, id_col, "rank_y").select(id_col, "rank_y")
-    return base.join(rx, on=id_col, how="inner").join(ry, on=id_col, how="inner") \
-        .select(id_col, F.col(x).alias("x"), F.col(y).alias("y"), "rank_x", "rank_y")
+def rank_summary(ranked: DataFrame) -> dict:
+    """Spearman's coefficient and the ordinal-rank moments of a ``ranked_pairs`` table.
+
+    Tied values hold consecutive ordinal positions a..b, so a value's
+    average rank is the mean of its rows' ordinal ranks; it is computed per
+    distinct value (a partial aggregate) and joined back.  One aggregate then
+    gives the coefficient and the moments of the ordinal ranks, as
+    ``pair_moments`` names them.
+    """
+    ax = ranked.groupBy("x").agg(F.avg("rank_x").alias("_ax"))
+    ay = ranked.groupBy("y").agg(F.avg("rank_y").alias("_ay"))
+    j = ranked.join(ax, "x", "inner").join(ay, "y", "inner")
+    row = j.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rank_x").alias("mean_x"), F.avg("rank_y").alias("mean_y"),
+        F.var_samp("rank_x").alias("var_x"), F.var_samp("rank_y").alias("var_y"),
+        F.covar_samp("rank_x", "rank_y").alias("cov_xy"),
+        F.var_samp("_ax").alias("_vax"), F.var_samp("_ay").alias("_vay"),
+        F.covar_samp("_ax", "_ay").alias("_cxy"),
+    ).first().asDict()
+    n = row["n"] or 0
+
+    def corr(c, a, b):
+        if n < 2 or not a or not b or a <= 0 or b <= 0:
+            return None
+        return max(-1.0, min(1.0, c / math.sqrt(a * b)))
+
+    out = {k: row[k] for k in ("n", "mean_x", "mean_y", "var_x", "var_y", "cov_xy")}
+    if n < 2:
+        out.update(var_x=None, var_y=None, cov_xy=None)
+    out["r"] = corr(row["cov_xy"], row["var_x"], row["var_y"])
+    out["spearman"] = corr(row["_cxy"], row["_vax"], row["_vay"])
+    return out
+
+
+def fit_from_moments(m: dict) -> dict:
+    """The least-squares line of y on x, from ``pair_moments`` of the two columns."""
+    n = m.get("n") or 0
+    vx, vy, cxy, r = m.get("var_x"), m.get("var_y"), m.get("cov_xy"), m.get("r")
+    if n < 2 or not vx:
+        return {"n": n, "slope": None, "intercept": None, "r": None, "stderr": None}
+    slope = cxy / vx
+    intercept = m["mean_y"] - slope * m["mean_x"]
+    stderr = None
+    if n >= 3 and r is not None:
+        stderr = math.sqrt(max(0.0, 1 - r * r) * vy / vx / (n - 2))
+    return {"n": n, "slope": slope, "intercept": intercept, "r": r, "stderr": stderr}
+
+
+def ranked_pairs(df: DataFrame, id_col: str, x: str, y: str, n: int | None = None) -> DataFrame:
+    """``(id, x, y, rank_x, rank_y)``: ordinal ranks of both columns, ties by id.
+
+    ``n``, when given, is the number of rows with both values.
+    """
+    base = df.select(id_col, F.col(x).alias("x"), F.col(y).alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    # Both ranks are windows over the same rows, one after the other: no join back.
+    with_x, _ = global_running_sum(base, ["x", id_col], "rank_x", n=n)
+    with_y, _ = global_running_sum(with_x, ["y", id_col], "rank_y", n=n)
+    return with_y.select(id_col, "x", "y", "rank_x", "rank_y")
 
 
 def fitted_points(ranked: DataFrame, fit: dict | None = None) -> DataFrame:
@@ -196,6 +254,28 @@ def ellipse_moments(df: DataFrame, x: str, y: str) -> dict:
     return row
 
 
+def ellipse_points(moments: dict, n_std: float = 1.96, size: int = 100) -> list[tuple]:
+    """The ``size`` ellipse points ``(i, x, y)`` from the moments, computed in Python.
+
+    The same formula as ``covariance_ellipse``; the points depend only on
+    five scalars, so no data is involved.
+    """
+    n = moments.get("n") or 0
+    var_x, var_y, r = moments.get("var_x"), moments.get("var_y"), moments.get("r")
+    if n < 2 or not var_x or not var_y or r is None or size < 2:
+        return []
+    mx, my = float(moments["mean_x"]), float(moments["mean_y"])
+    sx, sy = math.sqrt(var_x), math.sqrt(var_y)
+    r = max(-1.0, min(1.0, float(r)))
+    out = []
+    for i in range(size):
+        t = 2 * math.pi * i / (size - 1)
+        u, v = math.sqrt(1 + r) * math.cos(t), math.sqrt(1 - r) * math.sin(t)
+        out.append((i, mx + n_std * sx * (u - v) / math.sqrt(2),
+                    my + n_std * sy * (u + v) / math.sqrt(2)))
+    return out
+
+
 def covariance_ellipse(spark: SparkSession, moments: dict, n_std: float = 1.96,
                        size: int = 100) -> DataFrame:
     """``size`` points of the covariance ellipse at ``n_std`` standard deviations.

@@ -28,7 +28,7 @@ from folio.operators import approx, counts, stats, taxonomy as tax
 from folio.operators.ranks import ordinal_rank, value_ranks
 from folio.plans import tables
 from folio.session import scratch_path
-from folio.sources.reports import count_report_lines, write_report, write_result
+from folio.sources.reports import count_report_lines, report_text_lines, write_lines, write_result
 
 # ------------------------------------------------------------------ helpers
 
@@ -42,13 +42,29 @@ def deliver_counts(spark: SparkSession, top: DataFrame, value: str, out: str,
     """Save a ranked top-N table with its breakdown and text report; return the table.
 
     The top table holds at most N rows, so it is brought to the driver once
-    and every output is built from that small copy, not by rescanning.
+    and every output is built from that small copy, not by rescanning.  The
+    three bounded outputs are written as files: ``out/top.jsonl`` and
+    ``out/breakdown.jsonl`` (the rows of ``counts.top_breakdown``) as JSON
+    lines, ``out/report.txt`` as the text report.
     """
-    small = spark.createDataFrame(top.collect(), top.schema)
-    write_result(small, f"{out}/top")
-    write_result(counts.top_breakdown(small, value, label), f"{out}/breakdown")
-    write_report(count_report_lines(small, value), f"{out}/report")
-    return small
+    import json
+
+    rows = top.collect()
+    total = sum(r["count"] for r in rows)
+    node = lambda v: v if isinstance(v, str) else str(v)
+    breakdown = ([json.dumps({"node": label, "parent": None, "count": total}, ensure_ascii=False)]
+                 if rows else [])
+    breakdown += [json.dumps({"node": node(r[value]), "parent": label, "count": r["count"]},
+                             ensure_ascii=False) for r in rows]
+    write_lines(spark, f"{out}/top.jsonl", [json.dumps(r.asDict(), ensure_ascii=False)
+                                             for r in rows])
+    write_lines(spark, f"{out}/breakdown.jsonl", breakdown)
+    write_lines(spark, f"{out}/report.txt", report_text_lines(rows, value))
+    return spark.createDataFrame(rows, top.schema)
+
+
+SUMMARY_COLUMNS = ["n", "spearman", "slope", "intercept", "r", "stderr"]
+SUMMARY_SCHEMA = "n bigint, spearman double, slope double, intercept double, r double, stderr double"
 
 
 def correlation_tables(spark: SparkSession, books: DataFrame, x: str, y: str,
@@ -56,26 +72,33 @@ def correlation_tables(spark: SparkSession, books: DataFrame, x: str, y: str,
                        n_std: float = 1.96, size: int = 100) -> dict[str, DataFrame]:
     """Summary, points and ellipse of one correlation analysis, saved under ``out``.
 
-    The ranked pairs are written once and the fit, points and ellipse read
-    the written table, so the ranking runs once for all three outputs.
+    The ordinal ranks are computed once and kept for the points table; one
+    aggregate over them gives Spearman's coefficient, the line and the
+    ellipse's moments.  ``out/points`` is a Parquet table; the one-row
+    summary and the ``size`` ellipse points are bounded and are written as
+    JSON lines (``summary.jsonl``, ``ellipse.jsonl``).
     """
+    import json
+
     kept = stats.complete_rows(books, [x, y], drop_zero=drop_zero, keep=[id_col])
-    rho = stats.spearman(kept, x, y).first()
-    ranked_path = f"{out}/ranked_pairs"
-    stats.ranked_pairs(kept, id_col, x, y).write.mode("overwrite").parquet(ranked_path)
-    ranked = spark.read.parquet(ranked_path)
-    fit = stats.line_fit(ranked, "rank_x", "rank_y").first().asDict()
-    points = stats.fitted_points(ranked, fit)
-    write_result(points, f"{out}/points")
-    moments = stats.pair_moments(ranked, "rank_x", "rank_y").first().asDict()
-    ellipse = stats.covariance_ellipse(spark, moments, n_std, size)
-    write_result(ellipse, f"{out}/ellipse")
-    summary = spark.createDataFrame(
-        [(int(rho["n"]), rho["spearman"], fit["slope"], fit["intercept"], fit["r"], fit["stderr"])],
-        "n bigint, spearman double, slope double, intercept double, r double, stderr double")
-    write_result(summary, f"{out}/summary")
-    return {"summary": summary, "points": spark.read.parquet(f"{out}/points"),
-            "ellipse": spark.read.parquet(f"{out}/ellipse")}
+    n = kept.count()
+    ranked = stats.ranked_pairs(kept, id_col, x, y, n=n).cache()
+    try:
+        m = stats.rank_summary(ranked)
+        fit = stats.fit_from_moments(m)
+        summary = {"n": n, "spearman": m["spearman"], "slope": fit["slope"],
+                   "intercept": fit["intercept"], "r": fit["r"], "stderr": fit["stderr"]}
+        write_result(stats.fitted_points(ranked, fit), f"{out}/points")
+        ellipse = stats.ellipse_points(m, n_std, size)
+        write_lines(spark, f"{out}/ellipse.jsonl",
+                    [json.dumps({"i": i, "x": px, "y": py}) for i, px, py in ellipse])
+        write_lines(spark, f"{out}/summary.jsonl", [json.dumps(summary)])
+    finally:
+        ranked.unpersist()
+    return {"summary": spark.createDataFrame(
+                [tuple(summary[c] for c in SUMMARY_COLUMNS)], SUMMARY_SCHEMA),
+            "points": spark.read.parquet(f"{out}/points"),
+            "ellipse": spark.createDataFrame(ellipse, stats.ELLIPSE_SCHEMA)}
 
 
 # ------------------------------------------------------------ named analyses
@@ -151,12 +174,13 @@ def run_named_analysis(spark: SparkSession, base: str,
     NAMED_ANALYSES[task_name](spark, base, out=folder)
     is_count = task_name in ("get_authors_with_most_books", "count_books_by_year_on_litres",
                              "get_more_popular_genres")
-    outputs = ["top", "breakdown"] if is_count else ["summary", "points", "ellipse"]
-    rows = [(task_name, o, f"{folder}/{o}", spark.read.parquet(f"{folder}/{o}").count())
-            for o in outputs]
-    if is_count:
-        rows.append((task_name, "report", f"{folder}/report",
-                     spark.read.text(f"{folder}/report").count()))
+    files = (["top.jsonl", "breakdown.jsonl", "report.txt"] if is_count
+             else ["summary.jsonl", "ellipse.jsonl"])
+    rows = [(task_name, f.split(".")[0], f"{folder}/{f}", spark.read.text(f"{folder}/{f}").count())
+            for f in files]
+    if not is_count:
+        rows.append((task_name, "points", f"{folder}/points",
+                     spark.read.parquet(f"{folder}/points").count()))
     return spark.createDataFrame(rows, "task string, output string, path string, rows bigint")
 
 

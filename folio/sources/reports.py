@@ -23,11 +23,14 @@ def _literal(value: Column, dtype: T.DataType) -> Column:
     return F.when(use_double, double).otherwise(single)
 
 
-def count_report_lines(top: DataFrame, value: str) -> DataFrame:
-    """``(line_no, line)`` rows of the text report of a ranked top-N table."""
+def count_report_lines(top: DataFrame, value: str, k: int | None = None) -> DataFrame:
+    """``(line_no, line)`` rows of the text report of a ranked top-N table.
+
+    ``k`` is the number of ranked rows when the caller knows it already.
+    """
     dtype = top.schema[value].dataType
     spark = top.sparkSession
-    k = top.count()
+    k = top.count() if k is None else k
     body = top.select(
         F.col("rank").cast("int").alias("line_no"),
         F.concat(F.col("rank").cast("string"), F.lit(". ("), _literal(F.col(value), dtype),
@@ -42,6 +45,83 @@ def write_report(report_lines: DataFrame, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
+def report_text_lines(rows: list, value: str, k: int | None = None) -> list[str]:
+    """The text report of ranked rows already on the driver (at most N of them).
+
+    Values are written as Python literals, exactly as ``count_report_lines``.
+    """
+    k = len(rows) if k is None else k
+    return [f"Top-{k}:"] + [f"{r['rank']}. ({r[value]!r}, {r['count']})" for r in rows]
+
+
+def write_lines(spark, path: str, lines: list[str]) -> None:
+    """Write a few lines held on the driver as one UTF-8 text file at ``path``.
+
+    This goes through the cluster's Hadoop file system (HDFS, object stores,
+    local disk alike) without a Spark job; it is meant for bounded results
+    such as a top-N report, never for row-sized data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, True)
+    try:
+        stream.write(bytearray("".join(line + "\n" for line in lines).encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def bundle_local(spark, parts: dict[str, list[str]], path: str) -> None:
+    """Write small outputs held on the driver in one job, one folder per output.
+
+    ``path/output=NAME`` holds that output's lines in order in one text file.
+    """
+    rows = [(name, i, line) for name, lines in parts.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "output string, seq long, text string")
+    (df.repartition(1).sortWithinPartitions("output", "seq").select("output", "text")
+     .write.mode("overwrite").partitionBy("output").text(path))
+
+
+def write_bundle(parts: dict[str, DataFrame], path: str) -> None:
+    """Write several small outputs in one job, one folder per output under ``path``.
+
+    Each part is a DataFrame of ``(seq, text)`` rows; ``path/output=NAME``
+    then holds that part's lines in ``seq`` order in one text file.  Tables
+    go in as JSON lines (``to_json``), reports as their plain lines.
+    """
+    union = None
+    for name, df in parts.items():
+        tagged = df.select(F.lit(name).alias("output"), F.col("seq").cast("long"),
+                           F.col("text"))
+        union = tagged if union is None else union.unionByName(tagged)
+    (union.coalesce(1).sortWithinPartitions("output", "seq").select("output", "text")
+     .write.mode("overwrite").partitionBy("output").text(path))
+
+
+def as_json_lines(df: DataFrame, order: str) -> DataFrame:
+    """``(seq, text)`` rows of a small table, one JSON object per row."""
+    return df.select(F.col(order).alias("seq"), F.to_json(F.struct("*")).alias("text"))
+
+
 def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save an analysis table."""
     df.write.format(fmt).mode("overwrite").save(path)
+
+
+def write_results(outputs: list[tuple]) -> None:
+    """Save several independent outputs as concurrent Spark jobs.
+
+    Each item is ``(df, path)`` or ``(df, path, writer)`` where ``writer``
+    is a function of (df, path); small outputs then share the cluster
+    instead of waiting for each other's commit.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(item):
+        df, path = item[0], item[1]
+        writer = item[2] if len(item) > 2 else write_result
+        writer(df, path)
+
+    with ThreadPoolExecutor(max_workers=min(4, max(1, len(outputs)))) as pool:
+        for f in [pool.submit(run, item) for item in outputs]:
+            f.result()
