@@ -58,7 +58,7 @@ def _bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[tuple]:
     return bounds
 
 
-def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = 2000) -> DataFrame:
+def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = 1000) -> DataFrame:
     """``(n, spearman)`` from bucket ranks; n is exact.
 
     Every row gets the average rank of its x bucket and of its y bucket;

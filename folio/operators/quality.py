@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from folio.functions.text import SITE_BASE, book_key
 from folio.operators.extract import arrival_order
-from folio.operators.ranks import global_running_sum, choose_bounds, _bucket_expr
+from folio.operators.ranks import ordered_ranges, range_count
 from folio.schema import CATALOGUE_SCHEMA, DESCRIPTIVE_COLUMNS
 from pyspark.sql import Window
 
@@ -66,37 +66,44 @@ def refetched_pages(pages: DataFrame, base: str = SITE_BASE) -> DataFrame:
     return agg.where(F.col("fetches") >= 2)
 
 
-def late_pages(pages: DataFrame) -> DataFrame:
+def late_pages(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     """Pages that arrived after a page fetched later than them, with their lag.
 
     Arrival order is the scan order.  The running maximum of ``fetched_at``
-    over all earlier rows is computed in range buckets of the arrival order:
-    a window inside each bucket, plus the maximum of all earlier buckets
-    from a table with one row per bucket.
+    over all earlier rows is computed in ordered ranges of the arrival
+    order: a window inside each range, plus the maximum of all earlier
+    ranges from a table with one row per range.
     """
     ordered = arrival_order(pages).select(
         F.col("_arrival.file").alias("_file"), F.col("_arrival.row").alias("_row"),
         "url", "fetched_at")
-    positioned, n = global_running_sum(ordered, ["_file", "_row"], "_pos")
-    bounds = choose_bounds(ordered, ["_file", "_row"], n)
-    bucketed = positioned.withColumn("_b", _bucket_expr(["_file", "_row"], bounds))
-    maxima = sorted((r[0], r[1]) for r in
-                    bucketed.groupBy("_b").agg(F.max("fetched_at")).collect())
-    prefix, best = [], None
-    by_bucket = dict(maxima)
-    for b in range(len(bounds) + 1):
-        prefix.append(best)
-        m = by_bucket.get(b)
-        if m is not None and (best is None or m > best):
-            best = m
-    w = Window.partitionBy("_b").orderBy("_file", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.element_at(F.array(*[F.lit(p).cast("timestamp") for p in prefix]), F.col("_b") + 1)
-    running = F.greatest(F.max("fetched_at").over(w), earlier)
-    flagged = bucketed.withColumn("_max_before", running)
-    late = flagged.where(F.col("fetched_at") < F.col("_max_before"))
+    n = ordered.count()
+    ranges = range_count(n) if ranges is None else ranges
     lag = (F.unix_micros(F.col("_max_before")) - F.unix_micros(F.col("fetched_at"))) / 1e6
-    return late.select((F.col("_pos") - 1).alias("position"), "url", "fetched_at",
-                       lag.alias("lag_seconds"))
+    if ranges == 1:
+        w = Window.orderBy("_file", "_row")
+        flagged = ordered.select(
+            "url", "fetched_at", (F.row_number().over(w) - 1).alias("position"),
+            F.max("fetched_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_max_before"))
+    else:
+        stored = ordered_ranges(ordered, ["_file", "_row"], ranges)
+        per_range = stored.groupBy("_range").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"),
+            F.max("fetched_at").alias("_max"))
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per range: a table of bounded size, ordered in one small window.
+        offsets = per_range.select(
+            "_range", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+            F.max("_max").over(before).alias("_earlier"))
+        inside = Window.partitionBy("_range").orderBy("_seq") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        flagged = stored.join(F.broadcast(offsets), "_range", "inner").select(
+            "url", "fetched_at",
+            (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("position"),
+            F.greatest(F.max("fetched_at").over(inside), F.col("_earlier")).alias("_max_before"))
+    late = flagged.where(F.col("fetched_at") < F.col("_max_before"))
+    return late.select("position", "url", "fetched_at", lag.alias("lag_seconds"))
 
 
 def unseen_keys(pages: DataFrame, books: DataFrame, base: str = SITE_BASE) -> DataFrame:

@@ -1,17 +1,22 @@
 """Global ranks without a single-task window.
 
 An ``orderBy`` window with no partition runs in one task, which does not
-survive a large table.  Ranks here are computed in range buckets:
-
-1. draw a small sample of the ordering key and freeze bucket bounds as
-   literals (the bounds only affect balance, never the result);
-2. number rows inside each bucket with a partitioned window;
-3. add each bucket's offset, the total count of all earlier buckets, from a
-   table with one row per bucket.
+survive a large table.  Ranks here are computed in ranges of the ordering:
+
+1. Spark's range partitioner (``repartitionByRange``, bounds from a sample)
+   splits the rows into ordered ranges of about ``ROWS_PER_RANGE`` rows and
+   each range is sorted; the result is written once to the checkpoint
+   folder, which fixes the ranges and the positions inside them even if an
+   executor is lost and work is redone;
+2. each row's position inside its range comes from the scan order (or a
+   window partitioned by range, for weighted sums);
+3. each range's offset, the total of all earlier ranges, comes from a table
+   with one row per range, joined by broadcast (its size is the range count).
 
 The ordering key includes a tie-break, so a value that holds a third of the
-rows is still spread over many buckets.  Average ranks run the same scheme
-over the per-value counts, which are already combined map-side.
+rows is still spread over many ranges.  Average ranks run the same scheme
+over the per-value counts, which are already combined map-side.  Inputs
+small enough for one range skip the written table and use one window.
 """
 
 from __future__ import annotations
@@ -24,6 +29,9 @@ from pyspark.sql import functions as F
 SAMPLE_PER_BUCKET = 40
 MAX_BUCKETS = 1024
 ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_RANGE = 5_000_000
+SINGLE_RANGE_ROWS = 200_000
+MAX_RANGES = 200_000
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -100,24 +108,58 @@ def global_running_sum(df: DataFrame, order_cols: list[str], out: str,
     else:
         row = weighted.agg(F.count(F.lit(1)), F.sum("_w")).first()
         n, grand = int(row[0]), int(row[1] or 0)
-    bounds = choose_bounds(df, order_cols, n, buckets)
-    bucketed = weighted.withColumn("_bucket", _bucket_expr(order_cols, bounds))
-    if not bounds:
-        offsets, total = [0], grand
+    if buckets is None:
+        ranges = range_count(n)
+    else:
+        ranges = max(1, buckets)
+    if ranges == 1:
+        win = Window.orderBy(*[F.col(c) for c in order_cols]) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return weighted.withColumn(out, F.sum("_w").over(win)).drop("_w"), grand
+    return _range_running_sum(weighted, order_cols, out, ranges, weight is None), grand
+
+
+def range_count(n: int) -> int:
+    """How many ordered ranges ``n`` rows are split into (1: small enough for one window)."""
+    return 1 if n <= SINGLE_RANGE_ROWS else min(MAX_RANGES, n // ROWS_PER_RANGE + 2)
+
+
+def ordered_ranges(df: DataFrame, order_cols: list[str], ranges: int) -> DataFrame:
+    """``df`` split into ``ranges`` ordered, sorted ranges and written once.
+
+    Adds ``_range`` (the range's index in the global order) and ``_seq``
+    (increasing with the order inside a range).  The written table lies in
+    the checkpoint folder, so the ranges survive recomputation.
+    """
+    from folio.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, "ranges")
+    cols = [F.col(c) for c in order_cols]
+    (df.repartitionByRange(ranges, *cols).sortWithinPartitions(*cols)
+     .withColumn("_range", F.spark_partition_id())
+     .withColumn("_seq", F.monotonically_increasing_id())
+     .write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def _range_running_sum(weighted: DataFrame, order_cols: list[str], out: str, ranges: int,
+                       unit_weights: bool) -> DataFrame:
+    cols = [F.col(c) for c in order_cols]
+    stored = ordered_ranges(weighted, order_cols, ranges)
+    sizes = stored.groupBy("_range").agg(F.sum("_w").alias("_size"), F.min("_seq").alias("_first"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a table of bounded size, ordered in one small window.
+    offsets = sizes.select("_range", "_first",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = stored.join(F.broadcast(offsets), "_range", "inner")
+    if unit_weights:
+        inside = F.col("_seq") - F.col("_first") + 1
     else:
-        size_by_bucket = dict((r[0], r[1]) for r in
-                              bucketed.groupBy("_bucket").agg(F.sum("_w")).collect())
-        offsets = [0] * (len(bounds) + 1)
-        total = 0
-        for b in range(len(offsets)):
-            offsets[b] = total
-            total += int(size_by_bucket.get(b, 0) or 0)
-    win = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                              F.col("_bucket") + 1)
-    ranked = bucketed.withColumn(out, offset_col + F.sum("_w").over(win)).drop("_bucket", "_w")
-    return ranked, total
+        inside = F.sum("_w").over(Window.partitionBy("_range").orderBy(*cols)
+                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn(out, F.col("_offset") + inside) \
+        .drop("_range", "_seq", "_first", "_offset", "_w")
 
 
 def global_position(df: DataFrame, order_cols: list[str], out: str) -> DataFrame:

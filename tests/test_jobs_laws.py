@@ -77,3 +77,12 @@ def test_collection_laws(spark, folder):
     assert listed.count() == listed.select("key").distinct().count()
     stale = W.stale_records(spark, folder)
     assert stale.count() == stale.select("key").distinct().count()
+
+
+def test_late_pages_across_ranges(spark, data_dir):
+    from folio.operators import quality
+
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/book_pages.parquet")
+    one = {tuple(r) for r in quality.late_pages(pages).collect()}
+    many = {tuple(r) for r in quality.late_pages(pages, ranges=7).collect()}
+    assert one == many and len(one) > 0
