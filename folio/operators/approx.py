@@ -48,11 +48,9 @@ def approx_deciles(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
                 F.element_at(F.col("q"), F.col("i") + 1).cast(df.schema[col].dataType).alias("value"))
 
 
-def _bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[tuple]:
-    probs = [i / buckets for i in range(1, buckets)]
-    q = df.agg(F.percentile_approx(col, probs, 10 * buckets)).first()[0] or []
+def _dedupe(values: list | None) -> list[tuple]:
     bounds: list[tuple] = []
-    for v in q:
+    for v in values or []:
         if v is not None and (not bounds or v > bounds[-1][0]):
             bounds.append((v,))
     return bounds
@@ -67,7 +65,12 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = 1000) -> DataF
     """
     spark = df.sparkSession
     kept = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    bx, by = _bucket_bounds(kept, x, buckets), _bucket_bounds(kept, y, buckets)
+    probs = [i / buckets for i in range(1, buckets)]
+    # One pass gives both columns' bucket bounds and whether either is constant.
+    q = kept.agg(F.percentile_approx(x, probs, 10 * buckets), F.percentile_approx(y, probs, 10 * buckets),
+                 F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    bx, by = _dedupe(q[0]), _dedupe(q[1])
+    exact_constant = q[2] == q[3] or q[4] == q[5]
     cells = kept.select(_bucket_expr([x], bx).alias("_bx"), _bucket_expr([y], by).alias("_by")) \
         .groupBy("_bx", "_by").agg(F.count(F.lit(1)).alias("_c"))
 
@@ -90,13 +93,7 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = 1000) -> DataF
     cxy = m["sxy"] - n * mean_x * mean_y
     cxx = m["sxx"] - n * mean_x * mean_x
     cyy = m["syy"] - n * mean_y * mean_y
-    exact_constant = _is_constant(kept, x) or _is_constant(kept, y)
     rho = None
     if not exact_constant and cxx > 0 and cyy > 0:
         rho = max(-1.0, min(1.0, cxy / (cxx * cyy) ** 0.5))
     return spark.createDataFrame([(n, rho)], "n bigint, spearman double")
-
-
-def _is_constant(df: DataFrame, col: str) -> bool:
-    row = df.agg(F.min(col), F.max(col)).first()
-    return row[0] == row[1]
