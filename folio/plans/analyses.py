@@ -416,6 +416,27 @@ def category_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
                                   "average_rating_livelib")
 
 
+def category_price_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Spearman's coefficient of e-book price and the shop's rating within each category.
+
+    Rows map to categories as in ``categorize_genres``; rows need both a
+    non-zero price and a non-zero rating.
+    """
+    b = stats.complete_rows(tables.books(spark, base), ["buy_price", "average_rating_litres"],
+                            drop_zero=True, keep=["genre"])
+    mapped = tax.categorize(b, "genre", tables.taxonomy(spark, base))
+    return stats.grouped_spearman(mapped, "category", "buy_price", "average_rating_litres")
+
+
+def listing_year_category_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Each category's rows per listing year, with its share of that year's mapped rows."""
+    per_pair = category_year_counts(spark, base)
+    per_year = per_pair.groupBy("date_litres").agg(F.sum("count").alias("_year_total"))
+    return per_pair.join(per_year, "date_litres", "inner").select(
+        "date_litres", "category", "count",
+        (F.col("count") / F.col("_year_total")).alias("share"))
+
+
 def rating_regression_predictions(spark: SparkSession, base: str,
                                   out: str | None = None) -> DataFrame:
     """Predict the external rating from the shop's rating for books that lack it.
@@ -689,6 +710,25 @@ r as (select category,
 select category, count(*)::bigint as n, {_nan_null('corr(ax, ay)')} as spearman
 from r group by category"""
 
+CATEGORY_PRICE_CORRELATION_SQL = f"""
+with m as ({LABEL_MAP_SQL}),
+k as (select m.category, b.buy_price as x, b.average_rating_litres as y
+      from books b join m on b.genre = m.label
+      where {_both('b.buy_price', 'b.average_rating_litres', True)}),
+r as (select category,
+             rank() over (partition by category order by x)
+               + (count(*) over (partition by category, x) - 1) / 2.0 as ax,
+             rank() over (partition by category order by y)
+               + (count(*) over (partition by category, y) - 1) / 2.0 as ay from k)
+select category, count(*)::bigint as n, {_nan_null('corr(ax, ay)')} as spearman
+from r group by category"""
+
+LISTING_YEAR_CATEGORY_SHARES_SQL = f"""
+with c as ({CATEGORY_YEAR_COUNTS_SQL})
+select date_litres, category, count,
+       count / sum(count) over (partition by date_litres) as share
+from c"""
+
 RATING_REGRESSION_PREDICTIONS_SQL = f"""
 with f as (select regr_intercept(average_rating_livelib, average_rating_litres) as a,
                   regr_slope(average_rating_livelib, average_rating_litres) as b

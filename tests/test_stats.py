@@ -107,3 +107,16 @@ def test_spearman_is_invariant_under_increasing_maps_and_partitioning(spark):
     sxx = sum((p - mx) ** 2 for p in rx)
     syy = sum((q - my) ** 2 for q in ry)
     assert a == pytest.approx(sxy / math.sqrt(sxx * syy), abs=1e-9)
+
+
+def test_breakdown_of_empty_and_short_tops(spark):
+    from folio.operators import counts
+
+    empty = spark.createDataFrame([], "rank int, author string, count bigint")
+    assert counts.top_breakdown(empty, "author").count() == 0
+    top = spark.createDataFrame([(1, "a", 3), (2, "b", 1)], "rank int, author string, count bigint")
+    rows = {(r["node"], r["parent"], r["count"]) for r in counts.top_breakdown(top, "author").collect()}
+    assert rows == {("total", None, 4), ("a", "total", 3), ("b", "total", 1)}
+    df = spark.createDataFrame([("x",), ("y",), ("x",), (None,)], "author string")
+    got = [tuple(r) for r in counts.top_values(df, "author", 10).collect()]
+    assert got == [(1, "x", 2), (2, "y", 1)]
