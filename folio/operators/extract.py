@@ -281,15 +281,19 @@ def arrival_order(df: DataFrame) -> DataFrame:
         F.col("_metadata.row_index").alias("row")))
 
 
-def latest_pages(pages: DataFrame, base: str = tx.SITE_BASE) -> DataFrame:
+def latest_pages(pages: DataFrame, base: str = tx.SITE_BASE,
+                 only: DataFrame | None = None) -> DataFrame:
     """The most recently fetched page of every key (a later arrival wins a tie).
 
     The choice is made on the raw pages, before parsing, so only one page
     per key is parsed.  ``max_by`` is a partial aggregate, so a key fetched
-    very often is combined map-side.
+    very often is combined map-side.  With ``only`` (a table of keys), pages
+    of other keys are dropped before the aggregate.
     """
     keyed = arrival_order(pages).withColumn("key", tx.book_key(F.col("url"), base)) \
         .where(F.col("key").isNotNull())
+    if only is not None:
+        keyed = keyed.join(only.select("key"), "key", "left_semi")
     best = keyed.groupBy("key").agg(F.max_by(
         F.struct("url", "fetched_at", "html"), F.struct("fetched_at", "_arrival")).alias("p"))
     return best.select("key", "p.url", "p.fetched_at", "p.html")

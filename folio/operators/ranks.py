@@ -162,6 +162,38 @@ def _range_running_sum(weighted: DataFrame, order_cols: list[str], out: str, ran
         .drop("_range", "_seq", "_first", "_offset", "_w")
 
 
+def grouped_running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str,
+                        weight: str | None = None, n: int | None = None,
+                        ranges: int | None = None) -> DataFrame:
+    """Add ``out`` = running sum of ``weight`` within each group, in ``order_cols`` order.
+
+    Small inputs use a window partitioned by the group.  Larger ones are
+    split into ordered ranges of (group, order), so a group holding a third
+    of the rows spans many ranges; each (range, group) pair then gets its
+    offset, the group's total in earlier ranges, from a table with one row
+    per pair.
+    """
+    w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    weighted = df.withColumn("_w", w_col)
+    if ranges is None:
+        ranges = range_count(weighted.count() if n is None else n)
+    groups = [F.col(c) for c in group_cols]
+    if ranges == 1:
+        win = Window.partitionBy(*groups).orderBy(*[F.col(c) for c in order_cols]) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return weighted.withColumn(out, F.sum("_w").over(win)).drop("_w")
+    stored = ordered_ranges(weighted, group_cols + order_cols, ranges)
+    per = stored.groupBy("_range", *group_cols).agg(F.sum("_w").alias("_size"))
+    before = Window.partitionBy(*groups).orderBy("_range") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select("_range", *group_cols,
+                         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = F.sum("_w").over(Window.partitionBy("_range", *groups).orderBy("_seq")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return stored.join(offsets, ["_range", *group_cols], "inner") \
+        .withColumn(out, F.col("_offset") + inside).drop("_range", "_seq", "_offset", "_w")
+
+
 def global_position(df: DataFrame, order_cols: list[str], out: str) -> DataFrame:
     """Number rows 1..n in the order of ``order_cols`` (which must be total)."""
     ranked, _ = global_running_sum(df, order_cols, out)

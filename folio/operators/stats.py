@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.operators.ranks import global_running_sum, ordinal_rank
+from folio.operators.ranks import global_running_sum, grouped_running_sum
 
 
 def complete_rows(df: DataFrame, cols: list[str], drop_zero: bool = False,
@@ -87,19 +87,19 @@ def _spearman_from_pairs(pairs: DataFrame, x: str, y: str, n: int) -> DataFrame:
 def grouped_spearman(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """Spearman's coefficient of x and y within every group: ``(group, n, spearman)``.
 
-    Ranks are per group, computed on the distinct (group, value) counts with
-    a window partitioned by group, so no step sees more than one group's
-    distinct values.
+    Ranks are per group, computed on the distinct (group, value) counts;
+    large inputs are ranked in ordered ranges (see ``ranks``), so one
+    group's many distinct values never fall to a single task.
     """
-    from pyspark.sql import Window
-
     kept = df.select(group, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     pairs = kept.groupBy(group, x, y).agg(F.count(F.lit(1)).alias("_c"))
+    distinct_pairs = pairs.count()
 
     def ranks(col: str, out: str) -> DataFrame:
         counts = pairs.groupBy(group, col).agg(F.sum("_c").alias("_k"))
-        w = Window.partitionBy(group).orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-        return counts.select(group, col, (F.sum("_k").over(w) - (F.col("_k") - 1) / 2.0).alias(out))
+        ranked = grouped_running_sum(counts, [group], [col], "_end", weight="_k",
+                                     n=distinct_pairs)
+        return ranked.select(group, col, (F.col("_end") - (F.col("_k") - 1) / 2.0).alias(out))
 
     joined = pairs.join(ranks(x, "_rx"), on=[group, x]).join(ranks(y, "_ry"), on=[group, y])
     stats = joined.groupBy(group).agg(

@@ -89,9 +89,7 @@ def genre_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _parse_latest(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    latest = X.latest_pages(pages)
-    if only is not None:
-        latest = latest.join(only.select("key"), "key", "left_semi")
+    latest = X.latest_pages(pages, only=only)
     recs = X.parse_pages(latest, keep=["url", "fetched_at"])
     return recs.select("key", *CATALOGUE_COLUMNS[1:], "fetched_at", "errors")
 
@@ -117,9 +115,9 @@ def collect_records(spark: SparkSession, listed: DataFrame, pages: DataFrame,
     """
     keys = listed.select("key").where(F.col("key").isNotNull()).distinct()
     fresh = dedup.new_records(keys, stored, "key")
-    latest = X.latest_pages(pages)
-    found = latest.join(fresh, "key", "left_semi")
-    missing = fresh.join(latest.select("key"), "key", "left_anti")
+    found = X.latest_pages(pages, only=fresh)
+    page_keys = pages.select(tx.book_key(F.col("url")).alias("key")).where(F.col("key").isNotNull())
+    missing = fresh.join(page_keys, "key", "left_anti")
     write_result(missing, f"{out}/missing")
     parsed = X.parse_pages(found, keep=["url", "fetched_at"])
     write_result(parsed, f"{out}/parsed")

@@ -120,3 +120,26 @@ def test_breakdown_of_empty_and_short_tops(spark):
     df = spark.createDataFrame([("x",), ("y",), ("x",), (None,)], "author string")
     got = [tuple(r) for r in counts.top_values(df, "author", 10).collect()]
     assert got == [(1, "x", 2), (2, "y", 1)]
+
+
+def test_grouped_ranks_across_ranges_match_one_window(spark):
+    rnd = random.Random(5)
+    rows = [(g, rnd.randint(0, 60), rnd.randint(1, 4)) for g in ["a"] * 900 + ["b"] * 80 + ["c"] * 20
+            for _ in range(1)]
+    df = spark.createDataFrame(rows, "g string, v int, w int").groupBy("g", "v").agg(
+        F.sum("w").alias("w"))
+    one = {(r["g"], r["v"]): r["s"] for r in
+           ranks.grouped_running_sum(df, ["g"], ["v"], "s", weight="w", ranges=1).collect()}
+    many = {(r["g"], r["v"]): r["s"] for r in
+            ranks.grouped_running_sum(df, ["g"], ["v"], "s", weight="w", ranges=5).collect()}
+    assert one == many and len(one) > 0
+
+
+def test_grouped_spearman_matches_per_group(spark):
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.randint(0, 5)), rnd.random()) for g in "xy" for _ in range(150)]
+    df = spark.createDataFrame(rows, "g string, a double, b double")
+    grouped = {r["g"]: r["spearman"] for r in stats.grouped_spearman(df, "g", "a", "b").collect()}
+    for g in "xy":
+        single = stats.spearman(df.where(F.col("g") == g), "a", "b").first()["spearman"]
+        assert grouped[g] == pytest.approx(single, abs=1e-9)
