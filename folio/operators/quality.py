@@ -103,7 +103,8 @@ def late_pages(pages: DataFrame, ranges: int | None = None) -> DataFrame:
             (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("position"),
             F.greatest(F.max("fetched_at").over(inside), F.col("_earlier")).alias("_max_before"))
     late = flagged.where(F.col("fetched_at") < F.col("_max_before"))
-    return late.select("position", "url", "fetched_at", lag.alias("lag_seconds"))
+    return late.select(F.col("position").cast("bigint"), "url", "fetched_at",
+                       lag.alias("lag_seconds"))
 
 
 def unseen_keys(pages: DataFrame, books: DataFrame, base: str = SITE_BASE) -> DataFrame:

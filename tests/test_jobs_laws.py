@@ -86,3 +86,11 @@ def test_late_pages_across_ranges(spark, data_dir):
     one = {tuple(r) for r in quality.late_pages(pages).collect()}
     many = {tuple(r) for r in quality.late_pages(pages, ranges=7).collect()}
     assert one == many and len(one) > 0
+
+
+def test_late_page_positions_are_bigint(spark, data_dir):
+    from folio.plans import crawl
+
+    df = crawl.late_pages(spark, f"{data_dir}/sf0.001")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == \
+        ["bigint", "string", "timestamp", "double"]

@@ -63,3 +63,18 @@ def test_keys(spark):
     assert one(spark, key, "   ") is None
     # The rule is idempotent.
     assert one(spark, key, "/A/") == "/A/"
+
+
+def test_strip_agrees_with_python_on_all_white_space(spark):
+    import random
+    import sys
+
+    spaces = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
+    alphabet = spaces + list("ab,.-  ") + ["​", "﻿", "Ж"]
+    rnd = random.Random(1)
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(400)]
+    samples += spaces
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, s string")
+    got = {r["i"]: r["v"] for r in df.select("i", tx.strip(F.col("s")).alias("v")).collect()}
+    for i, s in enumerate(samples):
+        assert got[i] == s.strip(), repr(s)
