@@ -21,6 +21,7 @@ exercise, so the tree matches what a browser builds:
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -98,6 +99,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None, self)
         self.root.start = -1
         self.elements: list[Element] = []
+        self.by_tag: dict[str, list[Element]] = {}
         self.stack: list[Element] = [self.root]
 
     def _pop_through(self, index: int) -> None:
@@ -132,6 +134,7 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, current, self)
         element.start = len(self.elements)
         self.elements.append(element)
+        self.by_tag.setdefault(tag, []).append(element)
         current.children.append(element)
         if tag not in VOID:
             self.stack.append(element)
@@ -222,12 +225,22 @@ class Selector:
         return True
 
 
+def _candidates(scope: Element, selector: Selector):
+    """Descendants of ``scope`` that can match: those with the selector's tag, if it has one."""
+    if selector.tag is None:
+        return scope.iter()
+    same = scope.doc.by_tag.get(selector.tag, [])
+    end = len(scope.doc.elements) if scope.end is None else scope.end
+    lo = bisect_right(same, scope.start, key=lambda el: el.start)
+    return (el for el in same[lo:] if el.start < end) if lo < len(same) else iter(())
+
+
 def find_all(scope: Element, selector: Selector) -> list[Element]:
-    return [el for el in scope.iter() if selector.matches(el)]
+    return [el for el in _candidates(scope, selector) if selector.matches(el)]
 
 
 def find(scope: Element, selector: Selector) -> Element | None:
-    for el in scope.iter():
+    for el in _candidates(scope, selector):
         if selector.matches(el):
             return el
     return None
