@@ -161,6 +161,50 @@ NAMED_ANALYSES = {
 }
 
 
+# The count analyses: the counted column (a taxonomy category for genres) and N.
+COUNT_PRESETS = {
+    "get_authors_with_most_books": ("author", 20),
+    "count_books_by_year_on_litres": ("date_litres", 5),
+    "get_more_popular_genres": ("category", 10),
+}
+
+# The correlation analyses: x, y, and whether zeros count as missing.
+CORRELATION_PRESETS = {
+    "calculate_ratings_rank_correlation": ("average_rating_litres", "average_rating_livelib", True),
+    "correlation_count_of_marks_and_count_of_comments": ("votes_count_litres", "reviews_count", True),
+    "correlation_date_litres_and_date_writing": ("date_litres", "date_writing", False),
+}
+
+
+def analyze(books: DataFrame, name: str, taxonomy: DataFrame | None = None,
+            out: str | None = None) -> dict[str, DataFrame]:
+    """Run a named analysis on DataFrames and return its tables by name.
+
+    ``books`` is a catalogue (with ``_id`` for the correlation analyses),
+    ``taxonomy`` the label table that the genre analysis needs.  Count
+    analyses return ``top``, ``breakdown`` and ``report``; correlation
+    analyses ``summary``, ``points`` and ``ellipse``.  Outputs are also saved
+    under ``out``.
+    """
+    spark = books.sparkSession
+    folder = _out(spark, out, name)
+    if name in COUNT_PRESETS:
+        col, n = COUNT_PRESETS[name]
+        if col == "category":
+            if taxonomy is None:
+                raise ValueError(f"{name} needs a taxonomy table")
+            top = counts.top_counts(tax.category_counts(books, "genre", taxonomy), "category", n)
+        else:
+            top = counts.top_values(books, col, n)
+        small = deliver_counts(spark, top, col, folder)
+        return {"top": small, "breakdown": counts.top_breakdown(small, col),
+                "report": count_report_lines(small, col)}
+    if name in CORRELATION_PRESETS:
+        x, y, drop_zero = CORRELATION_PRESETS[name]
+        return correlation_tables(spark, books, x, y, drop_zero, folder)
+    raise ValueError(f"unknown task {name!r}; known: {sorted(NAMED_ANALYSES)}")
+
+
 def run_named_analysis(spark: SparkSession, base: str,
                        task_name: str = "get_authors_with_most_books",
                        out: str | None = None) -> DataFrame:

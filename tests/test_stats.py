@@ -143,3 +143,20 @@ def test_grouped_spearman_matches_per_group(spark):
     for g in "xy":
         single = stats.spearman(df.where(F.col("g") == g), "a", "b").first()["spearman"]
         assert grouped[g] == pytest.approx(single, abs=1e-9)
+
+
+def test_analyze_on_dataframes(spark, data_dir):
+    from folio.plans import analyses
+
+    books = spark.read.parquet(f"{data_dir}/sf0.001/books.parquet")
+    tax = spark.read.parquet(f"{data_dir}/sf0.001/genre_taxonomy.parquet")
+    counts_out = analyses.analyze(books, "get_more_popular_genres", tax)
+    top = counts_out["top"].collect()
+    assert 0 < len(top) <= 10
+    report = [r["line"] for r in counts_out["report"].orderBy("line_no").collect()]
+    assert report[0] == f"Top-{len(top)}:"
+    corr = analyses.analyze(books, "calculate_ratings_rank_correlation")
+    assert set(corr) == {"summary", "points", "ellipse"}
+    assert corr["summary"].first()["n"] == corr["points"].count()
+    with pytest.raises(ValueError):
+        analyses.analyze(books, "no_such_task")
