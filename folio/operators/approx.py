@@ -15,11 +15,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.operators.counts import top_counts
-from folio.operators.ranks import _bucket_expr
+
+
+def _at_least(cols: list[str], bound: tuple) -> Column:
+    """Row key >= bound, lexicographically over ``cols``."""
+    cond = None
+    for i in range(len(cols) - 1, -1, -1):
+        c, b = F.col(cols[i]), F.lit(bound[i])
+        step = (c >= b) if cond is None else ((c > b) | ((c == b) & cond))
+        cond = step
+    return cond
+
+
+def bucket_index(cols: list[str], bounds: list[tuple], lo: int = 0, hi: int | None = None) -> Column:
+    """Index of the bucket holding the row: a binary search over the bounds."""
+    if hi is None:
+        hi = len(bounds)
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_at_least(cols, bounds[mid]), bucket_index(cols, bounds, mid + 1, hi)) \
+        .otherwise(bucket_index(cols, bounds, lo, mid))
 
 
 def approx_top_values(df: DataFrame, col: str, n: int, epsilon: float = 0.001) -> DataFrame:
@@ -71,7 +91,7 @@ def approx_spearman(df: DataFrame, x: str, y: str, buckets: int = 1000) -> DataF
                  F.min(x), F.max(x), F.min(y), F.max(y)).first()
     bx, by = _dedupe(q[0]), _dedupe(q[1])
     exact_constant = q[2] == q[3] or q[4] == q[5]
-    cells = kept.select(_bucket_expr([x], bx).alias("_bx"), _bucket_expr([y], by).alias("_by")) \
+    cells = kept.select(bucket_index([x], bx).alias("_bx"), bucket_index([y], by).alias("_by")) \
         .groupBy("_bx", "_by").agg(F.count(F.lit(1)).alias("_c"))
 
     def bucket_ranks(b: str, out: str) -> DataFrame:

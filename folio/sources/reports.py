@@ -71,38 +71,6 @@ def write_lines(spark, path: str, lines: list[str]) -> None:
         stream.close()
 
 
-def bundle_local(spark, parts: dict[str, list[str]], path: str) -> None:
-    """Write small outputs held on the driver in one job, one folder per output.
-
-    ``path/output=NAME`` holds that output's lines in order in one text file.
-    """
-    rows = [(name, i, line) for name, lines in parts.items() for i, line in enumerate(lines)]
-    df = spark.createDataFrame(rows, "output string, seq long, text string")
-    (df.repartition(1).sortWithinPartitions("output", "seq").select("output", "text")
-     .write.mode("overwrite").partitionBy("output").text(path))
-
-
-def write_bundle(parts: dict[str, DataFrame], path: str) -> None:
-    """Write several small outputs in one job, one folder per output under ``path``.
-
-    Each part is a DataFrame of ``(seq, text)`` rows; ``path/output=NAME``
-    then holds that part's lines in ``seq`` order in one text file.  Tables
-    go in as JSON lines (``to_json``), reports as their plain lines.
-    """
-    union = None
-    for name, df in parts.items():
-        tagged = df.select(F.lit(name).alias("output"), F.col("seq").cast("long"),
-                           F.col("text"))
-        union = tagged if union is None else union.unionByName(tagged)
-    (union.coalesce(1).sortWithinPartitions("output", "seq").select("output", "text")
-     .write.mode("overwrite").partitionBy("output").text(path))
-
-
-def as_json_lines(df: DataFrame, order: str) -> DataFrame:
-    """``(seq, text)`` rows of a small table, one JSON object per row."""
-    return df.select(F.col(order).alias("seq"), F.to_json(F.struct("*")).alias("text"))
-
-
 def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save an analysis table."""
     df.write.format(fmt).mode("overwrite").save(path)
