@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio.functions.text import SITE_BASE, book_key
 from folio.operators import dedup, extract as X
 from folio.schema import BOOK_PAGES_SCHEMA, CATALOGUE_COLUMNS
+from folio.session import path_exists
 from folio.sources.catalogue import write_catalogue
 
 
@@ -29,6 +30,13 @@ def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
         F.col("_metadata.row_index").alias("row")).alias("_arrival"))
 
 
+def stored_keys(spark: SparkSession, target: str) -> DataFrame:
+    """Keys of the catalogue at ``target``; none when the table does not exist yet."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "key string")
+    return spark.read.parquet(target).select("key")
+
+
 def ingest_batch(batch: DataFrame, target: str, base: str = SITE_BASE,
                  profile: X.PageProfile = X.SHOP_PROFILE) -> None:
     """Append the new keys of one batch of pages to the catalogue at ``target``."""
@@ -37,8 +45,7 @@ def ingest_batch(batch: DataFrame, target: str, base: str = SITE_BASE,
     first = keyed.groupBy("key").agg(
         F.min_by(F.struct("url", "fetched_at", "html"), F.col("_arrival")).alias("p")) \
         .select("key", "p.url", "p.fetched_at", "p.html")
-    stored = spark.read.parquet(target).select("key")
-    fresh = dedup.new_records(first, stored, "key")
+    fresh = dedup.new_records(first, stored_keys(spark, target), "key")
     parsed = X.parse_pages(fresh, profile, keep=["url", "fetched_at"])
     write_catalogue(parsed.select(*CATALOGUE_COLUMNS), target)
 

@@ -24,6 +24,7 @@ from folio.operators import dedup
 from folio.schema import CATALOGUE_COLUMNS, LINK_LINES_SCHEMA
 from folio.sources import dumps
 from folio.sources.catalogue import write_catalogue
+from folio.streaming.ingest import stored_keys
 
 
 def dump_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,8 +56,7 @@ def restore_batch(batch: DataFrame, target: str, rejected: str) -> None:
     dumps.rejection_reason(verdicts).write.mode("append").parquet(rejected)
     records = dumps.read_dump(lines, verdicts)
     first = dedup.first_per_key(records, "key", ["file", "line_no"])
-    stored = spark.read.parquet(target).select("key")
-    fresh = dedup.new_records(first, stored, "key")
+    fresh = dedup.new_records(first, stored_keys(spark, target), "key")
     write_catalogue(fresh.select(*CATALOGUE_COLUMNS), target)
     verdicts.unpersist()
 
@@ -84,8 +84,8 @@ def queue_batch(batch: DataFrame, stored: str, queue: str, base: str = SITE_BASE
         .where(F.col("key").isNotNull())
     first = keyed.groupBy("key").agg(F.min(F.struct("file", "pos")).alias("_f")).select(
         "key", F.col("_f.file").alias("first_file"), F.col("_f.pos").alias("first_pos"))
-    fresh = dedup.new_records(first, spark.read.parquet(stored).select("key"), "key")
-    fresh = dedup.new_records(fresh, spark.read.parquet(queue).select("key"), "key")
+    fresh = dedup.new_records(first, stored_keys(spark, stored), "key")
+    fresh = dedup.new_records(fresh, stored_keys(spark, queue), "key")
     fresh.write.mode("append").parquet(queue)
 
 
@@ -93,7 +93,8 @@ def queue_stream(lines: DataFrame, stored: str, queue: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Start turning arriving link lines into the crawl queue at ``queue``.
 
-    ``queue`` must exist (it may be empty: ``key, first_file, first_pos``).
+    ``queue`` is a table ``(key, first_file, first_pos)``, created by the
+    first batch if it does not exist.
     """
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, _: queue_batch(batch, stored, queue)))

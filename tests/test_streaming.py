@@ -91,3 +91,17 @@ def test_link_queue(spark):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/queue").collect())
     assert got == [("/a/", "f1", 0), ("/b/", "f1", 1)]
+
+
+def test_ingest_into_a_new_target(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="folio-test-")
+    t = dt.datetime(2021, 6, 1)
+    write_files(spark, f"{work}/in", [[(f"{BASE}/n/", t, page("N", "W"))]],
+                "url string, fetched_at timestamp, html string")
+    q = ingest.ingest_stream(ingest.page_stream(spark, f"{work}/in"), f"{work}/new_target",
+                             f"{work}/ck")
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{work}/new_target").collect()
+    assert [(r["key"], r["book_name"]) for r in rows] == [("/n/", "N")]
