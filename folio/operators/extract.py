@@ -12,7 +12,7 @@ same job runs against another layout by passing another profile.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -364,5 +364,5 @@ def extract_links(pages: DataFrame, profile: ListingProfile = ListingProfile(),
 __all__ = [
     "DETAIL_LABELS", "ListingProfile", "PageProfile", "SHOP_PROFILE", "extract_fields",
     "extract_links", "first_arrived_pages", "latest_pages", "normalize_records", "parse_pages",
-    "widen_attributes", "field",
+    "widen_attributes",
 ]
