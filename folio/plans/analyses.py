@@ -21,6 +21,8 @@ folder (or ``out``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ def deliver_counts(spark: SparkSession, top: DataFrame, value: str, out: str,
     ``out/breakdown.jsonl`` (the rows of ``counts.top_breakdown``) as JSON
     lines, ``out/report.txt`` as the text report.
     """
-    import json
-
     rows = top.collect()
     total = sum(r["count"] for r in rows)
-    node = lambda v: v if isinstance(v, str) else str(v)
+    def node(v):
+        return v if isinstance(v, str) else str(v)
+
     breakdown = ([json.dumps({"node": label, "parent": None, "count": total}, ensure_ascii=False)]
                  if rows else [])
     breakdown += [json.dumps({"node": node(r[value]), "parent": label, "count": r["count"]},
@@ -78,8 +80,6 @@ def correlation_tables(spark: SparkSession, books: DataFrame, x: str, y: str,
     summary and the ``size`` ellipse points are bounded and are written as
     JSON lines (``summary.jsonl``, ``ellipse.jsonl``).
     """
-    import json
-
     kept = stats.complete_rows(books, [x, y], drop_zero=drop_zero, keep=[id_col])
     n = kept.count()
     ranked = stats.ranked_pairs(kept, id_col, x, y, n=n).cache()
