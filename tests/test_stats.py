@@ -160,3 +160,20 @@ def test_analyze_on_dataframes(spark, data_dir):
     assert corr["summary"].first()["n"] == corr["points"].count()
     with pytest.raises(ValueError):
         analyses.analyze(books, "no_such_task")
+
+
+@pytest.mark.parametrize("task", ["get_authors_with_most_books", "count_books_by_year_on_litres",
+                                  "get_more_popular_genres", "calculate_ratings_rank_correlation",
+                                  "correlation_count_of_marks_and_count_of_comments",
+                                  "correlation_date_litres_and_date_writing"])
+def test_named_analyses_deliver_their_outputs(spark, data_dir, task):
+    from folio.plans import analyses
+
+    manifest = {r["output"]: r["rows"] for r in
+                analyses.run_named_analysis(spark, f"{data_dir}/sf0.01", task).collect()}
+    if task in analyses.COUNT_PRESETS:
+        n = analyses.COUNT_PRESETS[task][1]
+        assert manifest["top"] == n and manifest["breakdown"] == n + 1
+        assert manifest["report"] == n + 1
+    else:
+        assert manifest["summary"] == 1 and manifest["ellipse"] == 100 and manifest["points"] > 2
