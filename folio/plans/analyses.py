@@ -481,6 +481,25 @@ def listing_year_category_shares(spark: SparkSession, base: str) -> DataFrame:
         (F.col("count") / F.col("_year_total")).alias("share"))
 
 
+def rights_price_summary(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """E-book prices per rights holder: rows, priced rows, approximate median, range, mean rating.
+
+    The median is ``percentile_approx`` (a mergeable sketch, bounded memory
+    per group), so a publisher holding a third of the catalogue is combined
+    map-side like any other group; its rank error is about 1/``accuracy``.
+    Zero prices count as unpriced.
+    """
+    b = tables.books(spark, base).where(F.col("rights").isNotNull())
+    priced = F.when(F.col("buy_price") != 0, F.col("buy_price"))
+    return b.groupBy("rights").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count(priced).alias("priced"),
+        F.percentile_approx(priced, 0.5, accuracy).alias("median_price"),
+        F.min(priced).alias("min_price"), F.max(priced).alias("max_price"),
+        F.avg(F.when(F.col("average_rating_litres") != 0, F.col("average_rating_litres")))
+        .alias("mean_rating"))
+
+
 def rating_regression_predictions(spark: SparkSession, base: str,
                                   out: str | None = None) -> DataFrame:
     """Predict the external rating from the shop's rating for books that lack it.

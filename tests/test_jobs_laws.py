@@ -94,3 +94,21 @@ def test_late_page_positions_are_bigint(spark, data_dir):
     df = crawl.late_pages(spark, f"{data_dir}/sf0.001")
     assert [f.dataType.simpleString() for f in df.schema.fields] == \
         ["bigint", "string", "timestamp", "double"]
+
+
+def test_rights_price_summary_against_exact(spark, folder):
+    books = pd.read_parquet(f"{folder}/books.parquet")
+    books = books[books["rights"].notna()]
+    got = {r["rights"]: r for r in A.rights_price_summary(spark, folder).collect()}
+    assert set(got) == set(books["rights"].unique())
+    for rights, grp in books.groupby("rights"):
+        r = got[rights]
+        prices = sorted(p for p in grp["buy_price"].dropna() if p != 0)
+        assert r["books"] == len(grp) and r["priced"] == len(prices)
+        if prices:
+            assert r["min_price"] == prices[0] and r["max_price"] == prices[-1]
+            # The approximate median is an input value within about 1/accuracy of rank n/2.
+            ranks = [i + 1 for i, p in enumerate(prices) if p == r["median_price"]]
+            assert any(abs(k - len(prices) / 2) <= 1 + len(prices) * 0.001 for k in ranks)
+        else:
+            assert r["median_price"] is None
