@@ -54,7 +54,9 @@ def decimal_comma(c: str | Column) -> Column:
 
 
 def _try_cast(c: Column, dtype: str) -> Column:
-    return c.try_cast(dtype)
+    # Numbers are read as Python reads them: surrounding Unicode white space
+    # (which Spark's cast would keep, apart from ASCII) is ignored.
+    return strip(c).try_cast(dtype)
 
 
 def grouped_int(c: str | Column) -> Column:

@@ -78,3 +78,50 @@ def test_strip_agrees_with_python_on_all_white_space(spark):
     got = {r["i"]: r["v"] for r in df.select("i", tx.strip(F.col("s")).alias("v")).collect()}
     for i, s in enumerate(samples):
         assert got[i] == s.strip(), repr(s)
+
+
+def _py_int(s):
+    try:
+        return int(s)
+    except (TypeError, ValueError):
+        return None
+
+
+def _py_float(s):
+    try:
+        return float(s)
+    except (TypeError, ValueError):
+        return None
+
+
+def _py_year(text):
+    import re
+    s = re.sub("г.", "", text, flags=re.S).strip()
+    return _py_int(s[:2] + s[-2:] if 5 < len(s) < 8 else s[-4:])
+
+
+def _py_price(text, prefix):
+    return _py_float(text.replace(prefix, "").strip().replace(",", ".")[:-2].replace(" ", ""))
+
+
+def test_rules_match_plain_python_versions(spark):
+    import random
+
+    # Made-up fragments in the shape of the shop's printed values.
+    rnd = random.Random(3)
+    pieces = ["19", "20", "05", "87", "-", " ", "г", ".", "гг.", "год", "1", "2", "3", ",", " ",
+              "₽", "Купить и скачать за ", "x", "+", "MB", "\n"]
+    samples = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 7))) for _ in range(600)]
+    samples += ["2005 г.", "1985-87", "1865-1869", "1998-02", "2005 год", "1941-1945 гг.",
+                "Купить и скачать за 1 299,50 ₽", "12 345", "4,5", " 16+", "12 MB"]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, s string")
+    buy = "Купить и скачать за"
+    got = {r["i"]: r for r in df.select(
+        "i", tx.free_text_year("s").alias("year"), tx.price("s", buy).alias("price"),
+        tx.grouped_int("s").alias("votes"), tx.decimal_comma("s").alias("rating")).collect()}
+    for i, s in enumerate(samples):
+        r = got[i]
+        assert r["year"] == _py_year(s), repr(s)
+        assert r["price"] == _py_price(s, buy), repr(s)
+        assert r["votes"] == _py_int(s.replace(" ", "")), repr(s)
+        assert r["rating"] == _py_float(s.strip().replace(",", ".")), repr(s)
