@@ -127,3 +127,28 @@ def test_listing_links(spark):
     got = sorted(tuple(r) for r in X.extract_links(pages).collect())
     assert got == [("https://www.bookshop.example/new/page-1/", 0, "https://www.bookshop.example/a/"),
                    ("https://www.bookshop.example/new/page-1/", 2, "https://m.bookshop.example/b/")]
+
+
+def test_detail_widening_matches_plain_python(spark):
+    import random
+
+    # Made-up detail items; labels repeat, some lack the colon, some are unknown.
+    labels = list(X.DETAIL_LABELS.values()) + ["Объем", "Неизвестно"]
+    rnd = random.Random(4)
+    rows = []
+    for i in range(300):
+        items = []
+        for _ in range(rnd.randint(0, 6)):
+            lab = rnd.choice(labels)
+            items.append(lab + rnd.choice([": ", ":", " ", ": "]) + rnd.choice(["16+", "2005 г.", " x ", ""]))
+        rows.append((i, items))
+    df = spark.createDataFrame(rows, "i int, details array<string>")
+    got = {r["i"]: r for r in X.widen_attributes(df).collect()}
+    for i, items in rows:
+        for col, label in X.DETAIL_LABELS.items():
+            hits = [t for t in items if t.startswith(label)]
+            want = None
+            if hits:
+                t = hits[-1]
+                want = t[len(label) + 1:] if t.startswith(label + ":") else t[len(label):]
+            assert got[i][col] == want, (items, col)

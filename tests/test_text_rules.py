@@ -125,3 +125,36 @@ def test_rules_match_plain_python_versions(spark):
         assert r["price"] == _py_price(s, buy), repr(s)
         assert r["votes"] == _py_int(s.replace(" ", "")), repr(s)
         assert r["rating"] == _py_float(s.strip().replace(",", ".")), repr(s)
+
+
+def test_list_and_unit_rules_match_plain_python_versions(spark):
+    import random
+    import re
+
+    # Made-up fragments in the shape of the shop's detail texts.
+    rnd = random.Random(8)
+    pieces = ["Жанр:", " ", ",", "проза", "стихи", "Редактировать", "Объем:", " 320 ", "стр",
+              ".", "16", "+", "12", " MB", "2020", "марта", "\n", " "]
+    samples = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 8))) for _ in range(600)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, s string")
+    got = {r["i"]: r for r in df.select(
+        "i", tx.label_list("s", "Жанр:").alias("genres"), tx.page_count("s").alias("volume"),
+        tx.age_limit("s").alias("age"), tx.file_size("s").alias("weight"),
+        tx.listing_year("s").alias("year")).collect()}
+
+    def py_list(text):
+        parts = [p.strip() for p in text.replace("Жанр:", "").split(",")]
+        parts[-1] = parts[-1].replace("Редактировать", "")
+        return parts
+
+    def py_volume(text):
+        m = re.search("Объем:(.+?)стр", text, re.S)
+        return _py_int(m.group(1).strip()) if m else None
+
+    for i, s in enumerate(samples):
+        r = got[i]
+        assert r["genres"] == py_list(s), repr(s)
+        assert r["volume"] == py_volume(s), repr(s)
+        assert r["age"] == _py_int(s.replace("+", "").strip()), repr(s)
+        assert r["weight"] == _py_int(s[:-3].strip()), repr(s)
+        assert r["year"] == _py_int(s[-4:]), repr(s)
