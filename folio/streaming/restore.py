@@ -52,13 +52,13 @@ def restore_batch(batch: DataFrame, target: str, rejected: str) -> None:
     """Validate the files of one batch and insert their new keys into ``target``."""
     spark = batch.sparkSession
     lines = _number(batch)
-    file_checks = dumps.validate_dump_files(lines).cache()
-    dumps.rejection_reason(file_checks).write.mode("append").parquet(rejected)
-    records = dumps.read_dump(lines, file_checks)
+    dump_status = dumps.validate_dump_files(lines).cache()
+    dumps.rejection_reason(dump_status).write.mode("append").parquet(rejected)
+    records = dumps.read_dump(lines, dump_status)
     first = dedup.first_per_key(records, "key", ["file", "line_no"])
     fresh = dedup.new_records(first, stored_keys(spark, target), "key")
     write_catalogue(fresh.select(*CATALOGUE_COLUMNS), target)
-    file_checks.unpersist()
+    dump_status.unpersist()
 
 
 def restore_stream(files: DataFrame, target: str, rejected: str, checkpoint: str,
