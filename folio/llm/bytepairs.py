@@ -32,9 +32,9 @@ from folio.session import ship_package
 #: Contractions, then letters, digits or other marks with a blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a worker remembers with their tokens before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Bytes of text, or ids, that are worked on at a time.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 #: Where a text can't be cut before a blank: inside white space.
 INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)|\x1f")
 
@@ -82,7 +82,7 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         pairs = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
                        for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
         self.pairs, self.joined = (np.array(x, np.int64) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
@@ -100,7 +100,7 @@ class Vocabulary:
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of neighbouring tokens, -1 where they don't join."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.joined[at], -1) if len(self.pairs) else np.full(len(key), -1)
 
@@ -110,14 +110,14 @@ class Vocabulary:
         n = len(data)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         start = np.cumsum(sizes) - sizes
-        token = self.single[data]
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        token = self.single[data]           # 32 bits each, as are all arrays here
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[start + sizes - 1] = -1
         before[start] = -1
-        due = np.full(n, -1)                # rank of the pair that starts here
+        due = np.full(n, -1, np.int32)                # rank of the pair that starts here
         alive = np.ones(n, bool)
         queue = RankQueue()
-        look = np.flatnonzero(after >= 0)
+        look = np.flatnonzero(after >= 0).astype(np.int32)
         while True:
             found = self.ranks_of(token[look], token[after[look]])
             due[look] = found
