@@ -31,6 +31,7 @@ FEW_ROWS = 1_000_000
 CROWD = 64
 LINES = "id long, line int, hash long, simhash long"
 
+_first_bytes = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _compared = np.zeros(256, bool)
 _compared[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -49,12 +50,9 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if not len(start):
                 continue
             text, size = data[kept], end - start
-            # A feature is four letters from each place on, or what is left of the line.
+            # A feature is eight bytes from each place on, or what is left of the line.
             left = np.repeat(end, size) - np.arange(len(text))
-            padded = np.r_[text, np.zeros(3, np.uint8)].astype(np.uint64)
-            grams = padded[:-3].copy()
-            for k in (1, 2, 3):
-                grams |= np.where(left > k, padded[k:len(text) + k] << np.uint64(8 * k), np.uint64(0))
+            grams = np.ndarray(len(text), "<u8", np.r_[text, np.zeros(7, np.uint8)], strides=(1,)) & _first_bytes[np.minimum(left, 8)]
             doc = np.searchsorted(offsets, begin, "right") - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[doc + top]), pa.array((np.searchsorted(feeds, begin) - np.searchsorted(feeds, offsets[doc])).astype(np.int32)),
@@ -98,9 +96,10 @@ def _links(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity:
     pairs = stored(pairs.select("hash", "hash_b").distinct(), "line-pairs")
     either = pairs.select("hash").union(pairs.select("hash_b")).distinct()
     wanted = stored(distinct.join(either, "hash").select("hash", "first.id", "first.line"), "wanted-lines")
-    found = stored(texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    found = stored(texts.join(_sent_whole(stored(wanted.select("id").distinct(), "wanted-texts")), "id", "left_semi")
+                   .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
                    .join(_sent_whole(wanted), ["id", "line"])
-                   .select("hash", F.regexp_replace("text", r"[^\p{L}\p{N}]+", "").alias("text"))
+                   .select("hash", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "").alias("text"))
                    .dropDuplicates(["hash"]), "line-texts")
     return stored(pairs.join(found.withColumnRenamed("text", "text_a"), "hash")
                   .join(found.select(F.col("hash").alias("hash_b"), F.col("text").alias("text_b")), "hash_b")
@@ -121,8 +120,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an id take no part.
     """
     ship_package(docs.sparkSession)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.lower(text_col).alias("text"))
-    lines = stored(spread(texts).mapInArrow(_line_batches, LINES), "lines")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    lines = stored(spread(texts.withColumn("text", F.lower("text"))).mapInArrow(_line_batches, LINES), "lines")
     distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), F.min("simhash").alias("simhash"),
                                                 (F.count("*") > 1).alias("repeated")), "distinct-lines")
     masks = block_masks(distinct.count())
