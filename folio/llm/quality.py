@@ -43,10 +43,10 @@ class Network:
     def forward(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Logits of the texts, and what ``gradients`` needs."""
         sizes = np.diff(offsets)
-        halves = (sizes + WIDTH + HALF - 1) // HALF         # every text ends in a few zero bytes
+        halves = (sizes + WIDTH + HALF - 1) // HALF         # zero bytes before every text keep filters off the next one
         top = np.cumsum(halves) - halves
         padded = np.zeros(halves.sum() * HALF + WIDTH, np.uint8)
-        padded[np.arange(len(data)) + np.repeat(top * HALF - offsets[:-1], sizes)] = data
+        padded[np.arange(len(data)) + np.repeat(top * HALF + WIDTH - offsets[:-1], sizes)] = data
         seen = FEATURES[padded]
         windows = np.lib.stride_tricks.as_strided(
             seen, (halves.sum() * HALF // STRIDE, WIDTH * seen.shape[1]), (STRIDE * seen.strides[0], seen.strides[1]))

@@ -114,7 +114,7 @@ def near_fingerprints(prints: DataFrame, col: str, distance: int) -> DataFrame:
     ``prints`` holds each fingerprint once, in the long column ``col``.  A
     pair that meets in several parts comes up several times.
     """
-    n = prints.count()
+    n = max(1, prints.count())
     sample = np.array([r[0] for r in prints.select(col).orderBy(F.xxhash64(col)).limit(PLAN_SAMPLE).collect()],
                       np.int64).view(np.uint64)
     index, probes = [], []
