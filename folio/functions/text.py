@@ -105,18 +105,18 @@ def age_limit(c: str | Column) -> Column:
 
 
 def listing_year(c: str | Column) -> Column:
-    """Listing date ``05 марта 2020`` -> 2020: the last four characters."""
-    return _try_cast(F.right(_col(c), F.lit(4)), "int")
+    """Listing date ``05 марта 2020`` -> 2020: the last four characters of the stripped text."""
+    return _try_cast(F.right(strip(c), F.lit(4)), "int")
 
 
 def free_text_year(c: str | Column) -> Column:
     """Writing or translation year, keeping the shop rule's quirks.
 
-    Delete every ``г`` with the character after it and strip.  A text of 6
+    Strip, delete every ``г`` with the character after it and strip.  A text of 6
     or 7 characters is a range such as ``1985-87``: join its first two and
     last two characters.  Otherwise take the last four characters.
     """
-    s = strip(F.regexp_replace(_col(c), "(?s)г.", ""))
+    s = strip(F.regexp_replace(strip(c), "(?s)г.", ""))
     n = F.length(s)
     picked = F.when((n == 6) | (n == 7), F.concat(F.left(s, F.lit(2)), F.right(s, F.lit(2)))) \
         .otherwise(F.right(s, F.lit(4)))
@@ -124,8 +124,8 @@ def free_text_year(c: str | Column) -> Column:
 
 
 def file_size(c: str | Column) -> Column:
-    """File size ``12 MB`` -> 12: drop the last three characters, strip, to int."""
-    return _try_cast(strip(drop_last(_col(c), 3)), "int")
+    """File size ``12 MB`` -> 12: strip, drop the last three characters, strip, to int."""
+    return _try_cast(strip(drop_last(strip(c), 3)), "int")
 
 
 def no_break_to_space(c: str | Column) -> Column:

@@ -96,7 +96,7 @@ def _py_float(s):
 
 def _py_year(text):
     import re
-    s = re.sub("г.", "", text, flags=re.S).strip()
+    s = re.sub("г.", "", text.strip(), flags=re.S).strip()
     return _py_int(s[:2] + s[-2:] if 5 < len(s) < 8 else s[-4:])
 
 
@@ -156,5 +156,5 @@ def test_list_and_unit_rules_match_plain_python_versions(spark):
         assert r["genres"] == py_list(s), repr(s)
         assert r["volume"] == py_volume(s), repr(s)
         assert r["age"] == _py_int(s.replace("+", "").strip()), repr(s)
-        assert r["weight"] == _py_int(s[:-3].strip()), repr(s)
-        assert r["year"] == _py_int(s[-4:]), repr(s)
+        assert r["weight"] == _py_int(s.strip()[:-3].strip()), repr(s)
+        assert r["year"] == _py_int(s.strip()[-4:]), repr(s)
