@@ -1,16 +1,17 @@
 """Fuzzy line deduplication: one occurrence stays of every group of similar lines.
 
 Lines are compared by their letters and digits in lower case.  Equal lines
-meet by hash; different ones when their SimHash fingerprints differ in few
-bits, which a join on blocks of the fingerprint finds, and when their edit
-similarity is high enough.  Only hashes and positions travel through the
-search; texts are fetched for the lines of candidate pairs alone.
+meet by hash; different ones when they share a search key and their edit
+similarity is high enough.  Four keys are the hashes of a line's beginning and
+end: if only one stretch of a line changed, what is left before or after it is
+long enough for one of them to agree.  The other keys each join two values of a
+MinHash sketch, for lines with changes in several places.  No key depends on
+how many other lines there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +21,57 @@ from pyspark.sql import types as T
 
 from folio.llm.components import connected
 from folio.llm.tables import free_name, stored
-from folio.llm.wordblocks import BYTE_VALUES, byte_blocks, majority_bits, mix, span_hashes
+from folio.llm.wordblocks import BASE, BYTE_VALUES, byte_blocks, mix, span_hashes
 from folio.session import ship_package, spread
 
-#: Bits that two similar lines may differ in, and that a line and the head of its block may.
-DISTANCE, HEAD_DISTANCE = 3, 8
+#: Bytes of a feature of the sketch, and values in a sketch.
+FEATURE, SKETCH = 10, 10
+#: Bytes of text that are hashed at a time, so that the work stays in the processor's cache.
+BLOCK = 250_000
 #: Rows of three or four numbers that a broadcast may have (some 40 MB).
 FEW_ROWS = 1_000_000
-#: Lines that may share one block value on average before more selective blocks are used.
-CROWD = 64
-LINES = "id long, line int, hash long, simhash long"
+LINES = "id long, line int, hash long, keys array<long>"
 
-_first_bytes = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _compared = np.zeros(256, bool)
 _compared[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+_orders = np.random.default_rng(11).integers(0, 2**31, SKETCH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and SimHash of every line that has a letter or digit; texts come in lower case."""
+def end_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, similarity: float) -> list[np.ndarray]:
+    """Hashes of two beginnings and two ends of every line text[start:end].
+
+    If one changed stretch leaves ``similarity`` of the longer line, half of
+    that is left on one side of it.  Lengths come from a series that grows by
+    1 / ``similarity``; a line takes the last two up to that half, so two lines
+    whose lengths are similar enough have one in common.
+    """
+    values, size, step = BYTE_VALUES[text], end - start, 1 / min(similarity, 0.99)
+    last = np.floor(np.log(np.maximum(size * similarity / 2, 1)) / np.log(step) + 1e-9)
+    out = []
+    for k in (last, last - 1):
+        length = np.minimum(np.maximum(step ** k + 1e-6, 1).astype(np.int64), size)
+        out += [span_hashes(values, start, start + length), mix(span_hashes(values, end - length, end))]
+    return out
+
+
+def sketch_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """Pairs of neighbouring values of every line's MinHash sketch; ``own`` for lines shorter than a feature."""
+    padded = np.r_[text, np.zeros(FEATURE, np.uint8)]
+    first, second = (np.ndarray(len(text) + 1, "<u8", padded, offset=k, strides=(1,)) for k in (0, FEATURE - 8))
+    features = first * np.uint64(BASE)
+    features = ((features ^ (features >> np.uint64(32))) + second) * np.uint64(0xBF58476D1CE4E5B9)
+    features = (features >> np.uint64(32)).astype(np.uint32)
+    # Features that would reach into the next line are cut off.
+    cuts = np.stack([start, np.maximum(end - FEATURE + 1, start + 1)], axis=1).ravel()
+    least = [np.minimum.reduceat(features * order, cuts)[::2].astype(np.uint64) for order in _orders]
+    return [np.where(end - start < FEATURE, own, mix(a << np.uint64(32) | b)) for a, b in zip(least, least[1:] + least[:1])]
+
+
+def _line_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Hash and search keys of every line that has a letter or digit; texts come in lower case."""
     for batch in batches:
         ids = batch.column("id").to_numpy(zero_copy_only=False)
-        for top, data, offsets in byte_blocks(batch.column("text")):
+        for top, data, offsets in byte_blocks(batch.column("text"), BLOCK):
             feeds = np.flatnonzero(data == 10)
             cut = np.unique(np.concatenate([offsets, feeds + 1]))
             kept = _compared[data]
@@ -49,41 +80,58 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start, end = place[:-1][np.diff(place) > 0], place[1:][np.diff(place) > 0]
             if not len(start):
                 continue
-            text, size = data[kept], end - start
-            # A feature is eight bytes from each place on, or what is left of the line.
-            left = np.repeat(end, size) - np.arange(len(text))
-            grams = np.ndarray(len(text), "<u8", np.r_[text, np.zeros(7, np.uint8)], strides=(1,)) & _first_bytes[np.minimum(left, 8)]
+            text = data[kept]
+            own = span_hashes(BYTE_VALUES[text], start, end)
+            keys = np.stack(end_keys(text, start, end, similarity) + sketch_keys(text, start, end, own), axis=1)
             doc = np.searchsorted(offsets, begin, "right") - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[doc + top]), pa.array((np.searchsorted(feeds, begin) - np.searchsorted(feeds, offsets[doc])).astype(np.int32)),
-                pa.array(span_hashes(BYTE_VALUES[text], start, end).view(np.int64)),
-                pa.array(majority_bits(mix(grams), np.r_[start, end[-1]]).view(np.int64))],
-                ["id", "line", "hash", "simhash"])
+                pa.array(own.view(np.int64)),
+                pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * keys.shape[1], keys.view(np.int64).ravel())],
+                ["id", "line", "hash", "keys"])
 
 
-def block_masks(n: int, distance: int = DISTANCE) -> list[int]:
-    """Bit masks of which at least one agrees for any two fingerprints within ``distance``.
+def within(a: str, b: str, most: int) -> bool:
+    """Whether the edit distance of two texts is at most ``most``.
 
-    The 64 bits are cut into blocks; differing bits spoil ``distance`` of them
-    at most, so some choice of the others agrees.  More blocks mean more masks
-    of more bits: as many are used as keep ``n`` fingerprints well apart.
+    Hyyrö's bit-parallel method: an integer holds how a whole column of the
+    distance table rises and falls.  It stops once the columns left cannot
+    bring the distance down far enough.
     """
-    for blocks in range(distance + 1, distance + 5):
-        edges = [64 * k // blocks for k in range(blocks + 1)]
-        parts = [sum(1 << i for i in range(a, b)) for a, b in zip(edges, edges[1:])]
-        masks = [sum(chosen) for chosen in combinations(parts, blocks - distance)]
-        if n / 2 ** min(m.bit_count() for m in masks) <= CROWD:
-            break
-    return [m - 2**64 if m >= 2**63 else m for m in masks]
-
-
-def _similar(a: str, b: str, similarity: float) -> Column:
-    """Whether two texts' edit distance is at most ``1 - similarity`` of the longer one's length.
-
-    A small distance is tried first, since its cost grows with the distance allowed.
-    """
-    most = f"int(floor({1 - similarity:.6f} * greatest(length({a}), length({b})) + 1e-6))"
-    return F.expr(" or ".join(f"levenshtein({a}, {b}, {x}) >= 0" for x in (f"least(16, {most})", most)))
+    if abs(len(a) - len(b)) > most:
+        return False
+    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    same = next((k for k, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    if max(len(a), len(b)) <= most or not a or not b:
+        return max(len(a), len(b)) <= most
+    places: dict[str, int] = {}
+    for k, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << k
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for left, letter in zip(range(len(b) - 1, -1, -1), b):
+        equal = places.get(letter, 0)
+        level = (((equal & up) + up) ^ up) | equal
+        right_up, right_down = down | (every & ~(level | up)), up & level
+        if right_up & last:
+            distance += 1
+        elif right_down & last:
+            distance -= 1
+        if distance - left > most:
+            return False
+        right_up, across = right_up << 1 | 1, equal | down
+        up, down = (right_down << 1 | ~(across | right_up)) & every, right_up & across & every
+    return distance <= most
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """The pairs whose edit distance is at most ``1 - similarity`` of the longer text's length."""
+    for batch in batches:
+        near = [within(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-6))
+                for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
+        yield batch.select(["hash", "hash_b"]).filter(pa.array(near, pa.bool_()))
 
 
 def _sent_whole(df: DataFrame) -> DataFrame:
@@ -91,20 +139,23 @@ def _sent_whole(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= FEW_ROWS else df
 
 
-def _links(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(hash, hash_b)`` whose lines are similar enough, judged by their first occurrences' texts."""
+def _line_texts(wanted: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(hash, text)`` of the lines in ``wanted``, from their first occurrences."""
+    places = stored(distinct.join(wanted.select("hash").distinct(), "hash").select("hash", "first.id", "first.line"), "wanted-lines")
+    return stored(texts.join(_sent_whole(stored(places.select("id").distinct(), "wanted-texts")), "id", "left_semi")
+                  .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                  .join(_sent_whole(places), ["id", "line"])
+                  .select("hash", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "").alias("text"))
+                  .dropDuplicates(["hash"]), "line-texts")
+
+
+def _links(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(hash, hash_b)`` whose texts in ``found`` are similar enough."""
     pairs = stored(pairs.select("hash", "hash_b").distinct(), "line-pairs")
-    either = pairs.select("hash").union(pairs.select("hash_b")).distinct()
-    wanted = stored(distinct.join(either, "hash").select("hash", "first.id", "first.line"), "wanted-lines")
-    found = stored(texts.join(_sent_whole(stored(wanted.select("id").distinct(), "wanted-texts")), "id", "left_semi")
-                   .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-                   .join(_sent_whole(wanted), ["id", "line"])
-                   .select("hash", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "").alias("text"))
-                   .dropDuplicates(["hash"]), "line-texts")
     return stored(pairs.join(found.withColumnRenamed("text", "text_a"), "hash")
                   .join(found.select(F.col("hash").alias("hash_b"), F.col("text").alias("text_b")), "hash_b")
                   .repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)    # little data, but slow to judge
-                  .where(_similar("text_a", "text_b", similarity)).select("hash", "hash_b"), "line-links")
+                  .mapInArrow(lambda batches: _similar_pairs(batches, similarity), "hash long, hash_b long"), "line-links")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, similarity: float = 0.8) -> DataFrame:
@@ -112,36 +163,39 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Lines count from 0; the first occurrence has the smallest id, then the
     smallest number.  Two lines are linked if their edit similarity is at least
-    ``similarity`` and their SimHashes differ in at most 3 bits; a group is
-    what links reach.  Thousands of variants of one line would make a link for
-    every pair.  So all lines of a block are first held against one of them,
-    with a wider limit on bits, and only lines that this leaves in different
-    groups are then paired.  Lines without a letter or digit and texts without
-    an id take no part.
+    ``similarity`` and they share a search key; a group is what links reach.
+    Lines that differ in one stretch always share a key; with changes in
+    several places a pair can be missed, the more likely the more there are.
+
+    Thousands of variants of one line would make a link for every pair.  So the
+    lines of a key are first held against one of them, and then every pair is
+    judged that this leaves in different groups.  Lines without a letter or
+    digit and texts without an id take no part.
     """
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = stored(spread(texts.withColumn("text", F.lower("text"))).mapInArrow(_line_batches, LINES), "lines")
-    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), F.min("simhash").alias("simhash"),
-                                                (F.count("*") > 1).alias("repeated")), "distinct-lines")
-    masks = block_masks(distinct.count())
-    keys = F.explode(F.array(*[F.struct(F.lit(k).alias("mask"), F.col("simhash").bitwiseAND(mask).alias("value"))
-                               for k, mask in enumerate(masks)]))
-    apart = F.bit_count(F.col("simhash").bitwiseXOR(F.col("simhash_b")))
-
-    blocks = distinct.select("hash", "simhash", keys.alias("_key")).select("hash", "simhash", "_key.*")
-    heads = stored(blocks.groupBy("mask", "value").agg(F.min(F.struct("hash", "simhash")).alias("head"))
-                   .select("mask", "value", F.col("head.hash").alias("hash_b"), F.col("head.simhash").alias("simhash_b")), "block-heads")
-    near_head = blocks.join(_sent_whole(heads), ["mask", "value"]).where((F.col("hash") != F.col("hash_b")) & (apart <= HEAD_DISTANCE))
-    links = _links(near_head, distinct, texts, similarity)
-    groups = connected(links, "hash", "hash_b")
-
-    sorted_out = distinct.join(groups, F.col("hash") == F.col("node"), "left") \
-        .select("hash", "simhash", F.coalesce("component", "hash").alias("group"), keys.alias("_key")) \
-        .select("hash", "simhash", "group", "_key.*")
-    others = sorted_out.select("mask", "value", *[F.col(c).alias(f"{c}_b") for c in ("hash", "simhash", "group")])
-    left = sorted_out.join(others, ["mask", "value"]).where((F.col("group") < F.col("group_b")) & (apart <= DISTANCE))
-    labels = connected(links.union(_links(left, distinct, texts, similarity)), "hash", "hash_b")
+    lines = stored(spread(texts.withColumn("text", F.lower("text")))
+                   .mapInArrow(lambda batches: _line_batches(batches, similarity), LINES), "lines")
+    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), (F.count("*") > 1).alias("repeated")),
+                      "distinct-lines")
+
+    keyed = lines.select("hash", F.explode("keys").alias("key"))
+    shared = stored(keyed.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last"))
+                    .where("head != last").select("key", "head"), "shared-keys")
+    members = stored(keyed.join(_sent_whole(shared), "key").distinct(), "key-members")
+    found = _line_texts(members, distinct, texts)
+    links = _links(members.where("hash != head").withColumnRenamed("head", "hash_b"), found, similarity)
+    groups = stored(connected(links, "hash", "hash_b"), "head-groups")
+
+    # Of two lines in different groups, one at least is outside the group of their key's head.
+    tops = groups.select(F.col("node").alias("head"), F.col("component").alias("top"))
+    placed = stored(members.join(groups, F.col("hash") == F.col("node"), "left").join(tops, "head", "left")
+                    .select("key", "hash", F.coalesce("component", "hash").alias("group"), F.coalesce("top", "head").alias("top")), "placed-lines")
+    others = placed.select("key", F.col("hash").alias("hash_b"), F.col("group").alias("group_b"))
+    left = placed.where("group != top").join(others, "key") \
+        .where("group_b = top or group < group_b") \
+        .select(F.least("hash", "hash_b").alias("hash"), F.greatest("hash", "hash_b").alias("hash_b"))
+    labels = connected(links.union(_links(left, found, similarity)), "hash", "hash_b")
 
     grouped = distinct.join(labels, F.col("hash") == F.col("node"), "left").where(F.col("repeated") | F.col("node").isNotNull()) \
         .select("hash", F.coalesce("component", "hash").alias("component"), "first")

@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and repeated lines against brute force."""
 
+import random
 import re
 
 import xxhash
@@ -86,3 +87,32 @@ def test_variants_of_a_line_keep_one(spark, words):
     rows = [(i, " ".join(base[:i] + [words[200 + i]] + base[i + 1:])) for i in range(40)] + [(99, " ".join(words[300:380]))]
     gone = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert 30 <= len(gone) <= 39 and not {0, 99} & {r["id"] for r in gone}
+
+
+def changed(line, rng, count):
+    """``line`` with ``count`` letters in a row replaced by others."""
+    at = rng.randrange(len(line) - count + 1)
+    return line[:at] + "".join(rng.choice([c for c in "etaoinshr" if c != old]) for old in line[at:at + count]) + line[at + count:]
+
+
+def test_edit_distance_limit():
+    rng = random.Random(4)
+    for _ in range(2000):
+        a, b = ("".join(rng.choice("abé") for _ in range(rng.randint(0, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        assert [lines.within(a, b, most) for most in range(13)] == [row[-1] <= most for most in range(13)]
+
+
+def test_lines_with_one_changed_letter_or_word_are_linked(spark, words):
+    rng, rows = random.Random(8), []
+    for n in (40, 60, 80, 135, 150, 220, 300):
+        for count in (1, 5, n // 5):
+            for _ in range(15):
+                line = "".join(rng.choice(words) for _ in range(n))[:n]
+                rows += [line, changed(line, rng, count)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert sorted(r["id"] for r in lines.repeated_lines(table).collect()) == list(range(1, len(rows), 2))
