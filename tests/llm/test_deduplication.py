@@ -116,3 +116,13 @@ def test_lines_with_one_changed_letter_or_word_are_linked(spark, words):
                 rows += [line, changed(line, rng, count)]
     table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert sorted(r["id"] for r in lines.repeated_lines(table).collect()) == list(range(1, len(rows), 2))
+
+
+def test_variants_are_found_among_many_lines_that_share_their_keys(spark, words):
+    rng = random.Random(9)
+    opening, ending = "".join(words[:12])[:60], "".join(words[12:24])[:60]
+    other = lambda: "".join(rng.choice(words) for _ in range(20))[:90]
+    rows = [opening + other() for _ in range(300)] + [other() + ending for _ in range(300)]
+    pairs = [(opening + x, opening + changed(x, rng, 5)) for x in (other() for _ in range(20))]
+    table = spark.createDataFrame(list(enumerate(rows + [x for pair in pairs for x in pair])), "doc_id long, text string")
+    assert sorted(r["id"] for r in lines.repeated_lines(table).collect()) == list(range(601, 640, 2))
