@@ -87,8 +87,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     words in the text, in its source and wanted of the source; words taken,
     as whole copies and, for one document of each source, some leading words
     more; and the output shard that the first copy goes to (null: not taken).
-    ``weigh`` gives the sources' weights, ``blocks`` and ``shards`` are the
-    blocks of the mix and the shards they fill.  Reruns with a seed agree.
+    ``weigh`` gives the sources' weights; ``blocks`` is the least number of
+    blocks in a large mix, which has more if a source is small; ``shards`` is
+    the number of shards they fill.  Reruns with a seed agree.
 
     Null texts and texts of white space have size 0 and are never taken.  A
     null source is a source of its own.  Rows that repeat an id are separate
@@ -103,7 +104,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     sources = sized.groupBy("source").agg(F.sum("size").alias("size")).sort("source").collect()
     sizes = [r["size"] for r in sources]
     wanted = targets(sizes, weigh([r["source"] for r in sources]), share, most)
-    length = max(1.0, sum(wanted) / blocks)
+    # Rounding to whole blocks costs a source half a block, so a block is small beside the smallest target too.
+    length = max(1.0, min([sum(wanted) / blocks, *(w / 100 for w in wanted if w > 0)]))
     total = round(sum(wanted) / length)
     quotas = list(zip(*[apportion(wanted, total * shard // shards) for shard in range(1, shards + 1)]))
     plan = spark.createDataFrame(

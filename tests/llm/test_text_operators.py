@@ -87,6 +87,13 @@ def test_mix_keeps_to_its_targets(docs):
     assert mixing.mixed(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_a_tiny_source_keeps_its_share_beside_a_large_one(spark):
+    large = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 5000).alias("text"), F.lit("large").alias("source"))
+    tiny = spark.range(5000, 5010).select(F.col("id").alias("doc_id"), F.lit("six words are in this text").alias("text"), F.lit("tiny").alias("source"))
+    rows = mixing.mix(large.union(tiny)).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) <= max(1, r["target"] / 100) for r in rows)
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(2)
     table = rng.integers(-9, 9, (300, 5))
