@@ -80,7 +80,7 @@ def cycled_weights(sources: list[str | None], cycle: tuple[float, ...] = (3, 1,
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
         weigh=cycled_weights, share: float = 1.5, most: float = 2.0, blocks: int = 20_000,
-        shards: int = 100, seed: int = 0) -> DataFrame:
+        shards: int = 100, seed: int = 0, row_col: str | None = None) -> DataFrame:
     """What a mix takes of every document.
 
     Returns ``(id, source, size, source_size, target, taken, copies, lead, shard)``:
@@ -93,14 +93,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     Null texts and texts of white space have size 0 and are never taken.  A
     null source is a source of its own.  Rows that repeat an id are separate
-    documents.  An empty table gives an empty result.
+    documents; ``row_col`` names a column to add to the result that tells them
+    apart.  An empty table gives an empty result.
     """
+    own = [row_col] if row_col else []
     spark = docs.sparkSession
     turn = F.xxhash64(F.col(id_col), F.lit(seed))
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        turn.alias("turn")), "sized")
+        turn.alias("turn"), *own), "sized")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size")).sort("source").collect()
     sizes = [r["size"] for r in sources]
     wanted = targets(sizes, weigh([r["source"] for r in sources]), share, most)
@@ -131,7 +133,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             .select("id", "source", "size", "source_size", "target", "taken",
                     (F.col("full") + F.when((F.col("more") == F.col("size")) & (F.col("size") > 0), 1).otherwise(0)).alias("copies"),
                     F.when(F.col("more") < F.col("size"), F.col("more")).otherwise(0).alias("lead"),
-                    F.when(F.col("taken") > 0, F.size(F.filter("quotas", lambda q: q <= block))).alias("shard"))
+                    F.when(F.col("taken") > 0, F.size(F.filter("quotas", lambda q: q <= block))).alias("shard"), *own)
             .withColumnRenamed("id", id_col))
 
 
@@ -139,13 +141,14 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     """The documents of a mix: each as often as the mix takes it, with unchanged columns.
 
     ``options`` are those of ``mix``.  A source's last document is taken only
-    in part; here it comes whole if the mix takes at least half of it.  Ids
-    have to be unique, and rows without an id are left out.
+    in part; here it comes whole if the mix takes at least half of it.  Rows
+    without an id and rows that repeat one are documents like any other.
     """
-    taken = mix(docs, id_col, text_col, source_col, **options)
-    times, found = free_name(docs, "_times"), free_name(docs, "_found")
-    wanted = taken.select(F.col(id_col).alias(found),
+    row, times, found = free_name(docs, "_row"), free_name(docs, "_times"), free_name(docs, "_found")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    taken = mix(numbered, id_col, text_col, source_col, row_col=row, **options)
+    wanted = taken.select(F.col(row).alias(found),
                           (F.col("copies") + F.when(F.col("lead") * 2 >= F.col("size"), 1).otherwise(0)).cast("int").alias(times)) \
         .where(F.col(times) > 0)
-    return docs.join(wanted, F.col(id_col) == F.col(found)) \
+    return numbered.join(wanted, F.col(row) == F.col(found)) \
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

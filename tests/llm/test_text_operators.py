@@ -94,6 +94,12 @@ def test_a_tiny_source_keeps_its_share_beside_a_large_one(spark):
     assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) <= max(1, r["target"] / 100) for r in rows)
 
 
+def test_mixed_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None, "one two", "a"), (None, "three four", "a"), (7, "five six", "a"), (7, "seven eight", "a")]
+    got = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=2.0).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows * 2, key=str)
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(2)
     table = rng.integers(-9, 9, (300, 5))
