@@ -8,23 +8,31 @@ their SHA-256.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import bytepairs, languages, lines, mixing, nearest, quality, simhash, substrings
+from folio.llm import bytepairs, codebooks, contamination, infilling, languages, lines, mixing, nearest, quality, simhash, substrings
 from folio.llm.tables import load
 
 
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``(vec_id, label, vector)`` of the embeddings, components scaled by 1024 and rounded down.
+
+    Vectors with missing or non-finite components are left out.
+    """
+    return load(spark, folder, "embeddings").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))) \
+        .select("vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 vectors of highest inner product for every hundredth embedding.
 
-    Components are scaled by 1024 and rounded down, so that scores are exact
-    whole numbers.  Vectors with missing or non-finite components are left out.
+    Components are scaled and rounded down, so that scores are exact whole numbers.
     """
-    whole = load(spark, folder, "embeddings").where(
-        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))) \
-        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    whole = _whole_vectors(spark, folder).select("vec_id", "vector")
     return nearest.top_k(whole, whole.where(F.col("vec_id") % 100 == 0), k=10)
 
 
@@ -85,3 +93,29 @@ def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
     kept = lines.drop_repeated_lines(docs, similarity=0.8, removed_col="n_removed")
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in 10 consecutive words of a benchmark item, and the items."""
+    found = contamination.contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"), size=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four code bytes, with its error and that of all embeddings of its label."""
+    coded, books = codebooks.compress(_whole_vectors(spark, folder), parts=4, entries=256, rounds=4, keep=("label",))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    digest = sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    by_label = coded.groupBy(F.struct("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.struct("label") == F.col("_label")) \
+        .select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and the text restored from that."""
+    made = infilling.fill_in_middle(load(spark, folder, "documents"), seed=1)
+    return made.select("doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                       F.col("middle_units").alias("middle_chars"), F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(infilling.restore(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.session import scratch_path, table_path
 
+#: Narrow rows that a broadcast may have (some 40 MB).
+FEW_ROWS = 1_000_000
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` (``documents``, ``embeddings``, ...) in ``folder``."""
@@ -29,3 +33,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def sent_whole(df: DataFrame) -> DataFrame:
+    """A stored table of narrow rows: for a broadcast join if it has few of them, else for any join."""
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
