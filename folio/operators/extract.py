@@ -281,31 +281,40 @@ def arrival_order(df: DataFrame) -> DataFrame:
         F.col("_metadata.row_index").alias("row")))
 
 
+def pages_at(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """``(key, url, fetched_at, html)`` of the saved pages at ``places(key, file, row)``.
+
+    Pages are chosen on narrow columns; only the chosen ones are read whole,
+    and their HTML passes through no aggregate.
+    """
+    chosen = places.select("key", F.struct("file", "row").alias("_place"))
+    return arrival_order(pages).join(chosen, F.col("_arrival") == F.col("_place")).select("key", "url", "fetched_at", "html")
+
+
+def _keyed_places(pages: DataFrame, base: str) -> DataFrame:
+    return arrival_order(pages).select(tx.book_key(F.col("url"), base).alias("key"), "fetched_at", "_arrival") \
+        .where(F.col("key").isNotNull())
+
+
 def latest_pages(pages: DataFrame, base: str = tx.SITE_BASE,
                  only: DataFrame | None = None) -> DataFrame:
     """The most recently fetched page of every key (a later arrival wins a tie).
 
-    The choice is made on the raw pages, before parsing, so only one page
-    per key is parsed.  ``max_by`` is a partial aggregate, so a key fetched
-    very often is combined map-side.  With ``only`` (a table of keys), pages
-    of other keys are dropped before the aggregate.
+    The choice is a partial aggregate of keys, times and positions, so a key
+    fetched very often is combined map-side and only one page per key is read
+    whole.  With ``only`` (a table of keys), other keys are dropped first.
     """
-    keyed = arrival_order(pages).withColumn("key", tx.book_key(F.col("url"), base)) \
-        .where(F.col("key").isNotNull())
+    keyed = _keyed_places(pages, base)
     if only is not None:
         keyed = keyed.join(only.select("key"), "key", "left_semi")
-    best = keyed.groupBy("key").agg(F.max_by(
-        F.struct("url", "fetched_at", "html"), F.struct("fetched_at", "_arrival")).alias("p"))
-    return best.select("key", "p.url", "p.fetched_at", "p.html")
+    best = keyed.groupBy("key").agg(F.max(F.struct("fetched_at", "_arrival")).alias("p"))
+    return pages_at(pages, best.select("key", "p._arrival.*"))
 
 
 def first_arrived_pages(pages: DataFrame, base: str = tx.SITE_BASE) -> DataFrame:
     """The first-arriving page of every key."""
-    keyed = arrival_order(pages).withColumn("key", tx.book_key(F.col("url"), base)) \
-        .where(F.col("key").isNotNull())
-    best = keyed.groupBy("key").agg(F.min_by(
-        F.struct("url", "fetched_at", "html"), F.col("_arrival")).alias("p"))
-    return best.select("key", "p.url", "p.fetched_at", "p.html")
+    best = _keyed_places(pages, base).groupBy("key").agg(F.min("_arrival").alias("p"))
+    return pages_at(pages, best.select("key", "p.*"))
 
 
 # ---------------------------------------------------------------- listing pages
@@ -363,6 +372,7 @@ def extract_links(pages: DataFrame, profile: ListingProfile = ListingProfile(),
 
 __all__ = [
     "DETAIL_LABELS", "ListingProfile", "PageProfile", "SHOP_PROFILE", "extract_fields",
-    "extract_links", "first_arrived_pages", "latest_pages", "normalize_records", "parse_pages",
+    "extract_links", "first_arrived_pages", "latest_pages", "normalize_records", "pages_at",
+    "parse_pages",
     "widen_attributes",
 ]

@@ -44,6 +44,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished file or folder its final name, in one step; ``path`` must be free."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, path))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"cannot rename {written} to {path}")
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the cluster's file system, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(path))
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a Parquet table called ``name`` inside the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"

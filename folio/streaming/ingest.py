@@ -1,24 +1,30 @@
 """Incremental ingest with Structured Streaming.
 
-Saved detail pages arrive as files in a folder.  Each micro-batch keeps the
-first-arriving page of every key, skips keys the target catalogue already
-holds, parses the rest and appends them.  The query's checkpoint records
-which files are done; a batch that is replayed after a failure finds its
-keys already stored and adds nothing, so the output is the same for any
-batch sizes, stops and restarts.  Only one writer may append to a target.
+Saved detail pages arrive as files in a folder.  Each micro-batch looks up its
+pages' keys in the query's state (``folio.streaming.seen``), fetches the
+first-arriving page of every new key from its file, parses it and appends the
+record.  Only keys and file positions are shuffled, and a batch's cost depends
+on its own pages, not on the size of the catalogue.
+
+The checkpoint records which files are done and which keys are known.  A batch
+that is repeated after a failure is written under the same name and adds
+nothing, so the output is the same for any batch sizes, stops and restarts.
 """
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folio.functions.text import SITE_BASE, book_key
-from folio.operators import dedup, extract as X
+from folio.operators import extract as X
 from folio.schema import BOOK_PAGES_SCHEMA, CATALOGUE_COLUMNS
 from folio.session import path_exists
-from folio.sources.catalogue import write_catalogue
+from folio.sources.catalogue import append_once, catalogue_rows
+from folio.streaming import seen
 
 
 def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,28 +43,35 @@ def stored_keys(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select("key")
 
 
-def ingest_batch(batch: DataFrame, target: str, base: str = SITE_BASE,
-                 profile: X.PageProfile = X.SHOP_PROFILE) -> None:
-    """Append the new keys of one batch of pages to the catalogue at ``target``."""
-    spark = batch.sparkSession
-    keyed = batch.withColumn("key", book_key(F.col("url"), base)).where(F.col("key").isNotNull())
-    first = keyed.groupBy("key").agg(
-        F.min_by(F.struct("url", "fetched_at", "html"), F.col("_arrival")).alias("p")) \
-        .select("key", "p.url", "p.fetched_at", "p.html")
-    fresh = dedup.new_records(first, stored_keys(spark, target), "key")
-    parsed = X.parse_pages(fresh, profile, keep=["url", "fetched_at"])
-    write_catalogue(parsed.select(*CATALOGUE_COLUMNS), target)
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other query's batches have."""
+    return f"{sha1(checkpoint.rstrip('/').encode()).hexdigest()[:8]}-{batch_id}"
+
+
+def ingest_batch(fresh: DataFrame, target: str, batch: str, profile: X.PageProfile = X.SHOP_PROFILE) -> None:
+    """Parse the pages at the places ``fresh(key, file, row)`` and append their records to ``target``."""
+    spark = fresh.sparkSession
+    fresh = fresh.persist()
+    files = [r["file"] for r in fresh.select("file").distinct().collect()]      # those of one micro-batch
+    if files:
+        pages = X.pages_at(spark.read.schema(BOOK_PAGES_SCHEMA).parquet(*files), fresh)
+        append_once(catalogue_rows(X.parse_pages(pages, profile).select(*CATALOGUE_COLUMNS)), target, batch)
+    fresh.unpersist()
 
 
 def ingest_stream(pages: DataFrame, target: str, checkpoint: str,
                   available_now: bool = True, base: str = SITE_BASE) -> StreamingQuery:
     """Start the incremental ingest of a page stream into the catalogue at ``target``.
 
-    The returned query is stopped on request with ``query.stop()`` and
-    resumes from ``checkpoint`` when started again.
+    ``pages`` comes from ``page_stream``.  The returned query is stopped on
+    request with ``query.stop()`` and resumes from ``checkpoint`` when started
+    again.  Keys that others add to the target after the first start are not
+    noticed, so a target should have one writer.
     """
-    writer = (pages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _: ingest_batch(batch, target, base)))
+    placed = pages.select(book_key(F.col("url"), base).alias("key"), "_arrival.file", "_arrival.row")
+    fresh = seen.new_keys(placed, seen.known_keys(pages.sparkSession, target, checkpoint))
+    writer = (fresh.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: ingest_batch(batch, target, batch_name(checkpoint, number))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 second")
     return writer.start()

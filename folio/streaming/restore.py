@@ -8,9 +8,8 @@ records which files are done, so a file seen again is not reloaded, and a
 replayed batch finds its keys stored.
 
 Links: arriving link-list lines become a de-duplicated queue of keys to
-crawl.  The queue table (kept beside the checkpoint) is the set of keys
-already emitted; each batch appends only keys that are neither stored nor
-queued, at their first position in the batch.
+crawl.  The keys already queued or stored are remembered in the query's
+checkpointed state.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from folio.functions.text import SITE_BASE, book_key
 from folio.operators import dedup
 from folio.schema import CATALOGUE_COLUMNS, LINK_LINES_SCHEMA
 from folio.sources import dumps
-from folio.sources.catalogue import write_catalogue
-from folio.streaming.ingest import stored_keys
+from folio.sources.catalogue import append_once, write_catalogue
+from folio.streaming import seen
+from folio.streaming.ingest import batch_name, stored_keys
 
 
 def dump_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -77,27 +77,20 @@ def link_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def queue_batch(batch: DataFrame, stored: str, queue: str, base: str = SITE_BASE) -> None:
-    """Append the batch's keys that are neither stored nor queued to ``queue``."""
-    spark = batch.sparkSession
-    keyed = batch.select(book_key(F.col("line"), base).alias("key"), "file", "pos") \
-        .where(F.col("key").isNotNull())
-    first = keyed.groupBy("key").agg(F.min(F.struct("file", "pos")).alias("_f")).select(
-        "key", F.col("_f.file").alias("first_file"), F.col("_f.pos").alias("first_pos"))
-    fresh = dedup.new_records(first, stored_keys(spark, stored), "key")
-    fresh = dedup.new_records(fresh, stored_keys(spark, queue), "key")
-    fresh.write.mode("append").parquet(queue)
-
-
 def queue_stream(lines: DataFrame, stored: str, queue: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, base: str = SITE_BASE) -> StreamingQuery:
     """Start turning arriving link lines into the crawl queue at ``queue``.
 
-    ``queue`` is a table ``(key, first_file, first_pos)``, created by the
-    first batch if it does not exist.
+    ``queue`` is a table ``(key, first_file, first_pos)``, created by the first
+    batch with new keys if it does not exist.  Each key comes up once, at its
+    first position in the batch that brings it, unless the catalogue at
+    ``stored`` held it when the query first started.
     """
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _: queue_batch(batch, stored, queue)))
+    placed = lines.select(book_key(F.col("line"), base).alias("key"), "file", F.col("pos").alias("row"))
+    fresh = seen.new_keys(placed, seen.known_keys(lines.sparkSession, stored, checkpoint)) \
+        .select("key", F.col("file").alias("first_file"), F.col("row").alias("first_pos"))
+    writer = (fresh.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: append_once(batch, queue, batch_name(checkpoint, number))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 second")
     return writer.start()

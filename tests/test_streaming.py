@@ -105,3 +105,42 @@ def test_ingest_into_a_new_target(spark):
     q.awaitTermination()
     rows = spark.read.parquet(f"{work}/new_target").collect()
     assert [(r["key"], r["book_name"]) for r in rows] == [("/n/", "N")]
+
+
+def test_a_batch_reads_its_own_pages_only_and_a_restart_goes_on(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="folio-test-")
+    t = dt.datetime(2021, 6, 1)
+    spark.range(5000).selectExpr("concat('/old', id, '/') as key", "'Old' as author").write.parquet(f"{work}/books")
+    from folio.sources.catalogue import catalogue_rows
+    catalogue_rows(spark.read.parquet(f"{work}/books")).write.parquet(f"{work}/target")
+    schema = "url string, fetched_at timestamp, html string"
+    pages = lambda names: [(f"{BASE}/{n}/", t, page(n, "W")) for n in names]
+    write_files(spark, f"{work}/in", [pages(["old7", "a", "a"]), pages(["b", "a", "old9"])], schema)
+    run = lambda: ingest.ingest_stream(ingest.page_stream(spark, f"{work}/in"), f"{work}/target", f"{work}/ck")
+    q = run()
+    q.awaitTermination()
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [5003, 3]    # the known keys come once
+    write_files(spark, f"{work}/more", [pages(["b", "c", "old7"])], schema)
+    os.rename(f"{work}/more/part-00000.parquet", f"{work}/in/part-00009.parquet")
+    q = run()
+    q.awaitTermination()
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [3]
+    got = [r["key"] for r in spark.read.parquet(f"{work}/target").where("author = 'W'").collect()]
+    assert sorted(got) == ["/a/", "/b/", "/c/"]
+
+
+def test_a_repeated_batch_adds_nothing(spark):
+    from folio.sources.catalogue import append_once
+
+    target = tempfile.mkdtemp(prefix="folio-test-") + "/table"
+    for batch in ("q-0", "q-1", "q-1", "q-0"):
+        append_once(spark.range(10).repartition(2), target, batch)
+    assert spark.read.parquet(target).count() == 20
+    # A stop between two moves: one file is back where it was written.
+    moved = [f for f in os.listdir(target) if f.startswith("q-1-")][0]
+    os.rename(f"{target}/{moved}", f"{target}/_batches/q-1/{moved[len('q-1-'):]}")
+    assert spark.read.parquet(target).count() < 20
+    append_once(spark.range(10), target, "q-1")
+    assert spark.read.parquet(target).count() == 20
