@@ -40,6 +40,67 @@ def test_stray_end_tags_are_ignored_across_structure():
     assert div.text() == "a"
 
 
+def tree(markup):
+    """The parsed tree written out, with every end tag in place."""
+    def write(node):
+        if isinstance(node, str):
+            return node
+        inner = "".join(map(write, node.children))
+        attrs = "".join(f" {k}={v}" for k, v in node.attrs.items())
+        return inner if node.tag == "#document" else f"<{node.tag}{attrs}>" + (inner + f"</{node.tag}>" if node.tag not in html.VOID else "")
+    return write(html.parse(markup))
+
+
+# Markup that browsers repair, and what they make of it.
+REPAIRS = {
+    # overlapping formatting
+    "<b>1<p>x</b>y</p>": "<b>1</b><p><b>x</b>y</p>",
+    "<p>1<b>2<i>3</b>4</i>5</p>": "<p>1<b>2<i>3</i></b><i>4</i>5</p>",
+    "<a href=1>x<a href=2>y": "<a href=1>x</a><a href=2>y</a>",
+    "<a>1<div>2<div>3</a>4</div>5</div>": "<a>1</a><div><a>2</a><div><a>3</a>4</div>5</div>",
+    "<b>1<i>2<p>3</b>4": "<b>1<i>2</i></b><i><p><b>3</b>4</p></i>",
+    "<p><b>1<p>2": "<p><b>1</b></p><p><b>2</b></p>",
+    "<p><b class=x><b class=x><b><b class=x><b class=x><b>X<p>X":
+        "<p><b class=x><b class=x><b><b class=x><b class=x><b>X</b></b></b></b></b></b></p>"
+        "<p><b class=x><b><b class=x><b class=x><b>X</b></b></b></b></b></p>",
+    "x</b>y</i>": "xy",
+    # tables
+    "<table><tr><td>cell</td></tr>tail</table>": "tail<table><tbody><tr><td>cell</td></tr></tbody></table>",
+    "<table><b><tr><td>aaa</td></tr>bbb</table>ccc":
+        "<b></b><b>bbb</b><table><tbody><tr><td>aaa</td></tr></tbody></table><b>ccc</b>",
+    "<table><td>1<td>2<tr><th>3<tbody><tr><td>4</table>":
+        "<table><tbody><tr><td>1</td><td>2</td></tr><tr><th>3</th></tr></tbody><tbody><tr><td>4</td></tr></tbody></table>",
+    "<table><caption>c<col><tr><td><b>x</td><td>y</table>z":
+        "<table><caption>c</caption><colgroup><col></colgroup><tbody><tr><td><b>x</b></td><td>y</td></tr></tbody></table>z",
+    "<table><tr><td><table><td>in</table>out</table>":
+        "<table><tbody><tr><td><table><tbody><tr><td>in</td></tr></tbody></table>out</td></tr></tbody></table>",
+    "<div><tr><td>x</td></tr></div>": "<div>x</div>",
+    "<p>a<table></table>": "<p>a<table></table></p>",
+    "<!doctype html><p>a<table></table>": "<p>a</p><table></table>",
+    # text-only elements, buttons, preformatted text
+    "<title>a<b>c</b>&amp;</title>d": "<title>a<b>c</b>&</title>d",
+    "<textarea>\n<i>x</i></textarea><script>if (a<b) '</i>'</script>": "<textarea><i>x</i></textarea><script>if (a<b) '</i>'</script>",
+    "<title>never closed <i>x": "<title>never closed <i>x</title>",
+    "<button>a<button>b": "<button>a</button><button>b</button>",
+    "<pre>\n\nx\r\ny</pre>": "<pre>\nx\ny</pre>",
+    # lists, forms, drawings, stray tags
+    "<ul><li>a<ul><li>b</ul>c<li>d</ul>": "<ul><li>a<ul><li>b</li></ul>c</li><li>d</li></ul>",
+    "<dl><dt>a<dd>b<dt>c</dl>": "<dl><dt>a</dt><dd>b</dd><dt>c</dt></dl>",
+    "<form>1<form>2</form>3": "<form>12</form>3",
+    "<select><option>a<option>b<div>c</div></select>d": "<select><option>a</option><option>bc</option></select>d",
+    "<svg><path/><path/></svg><i/>x": "<svg><path></path><path></path></svg><i>x</i>",
+    "a</p>b</br>c<img></img>": "a<p></p>b<br>c<img>",
+    "<h1>a<h2>b</h1>c": "<h1>a</h1><h2>b</h2>c",
+    "<html><head><title>t</title><p>x</body></html>y": "<html><head><title>t</title></head><p>xy</p></html>",
+    "<i id=1 id=2>x": "<i id=1>x</i>",
+    "": "",
+}
+
+
+def test_repairs_agree_with_browsers():
+    assert {markup: tree(markup) for markup in REPAIRS} == REPAIRS
+
+
 def test_selectors_match_tokens_or_whole_attribute():
     root = html.parse('<div class="a b"><i>1</i></div><div class="b a"><i>2</i></div>')
     assert html.find_chain(root, html.chain('div[class="b a"] i')).text() == "2"
