@@ -31,8 +31,10 @@ from folio.session import ship_package
 
 #: Contractions, then letters, digits or other marks with a blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a worker remembers with their tokens before it starts afresh.
-REMEMBERED = 400_000
+#: Bytes of words that a worker remembers with their tokens before it drops most, and what a word takes besides its letters.
+REMEMBERED, PER_WORD = 32_000_000, 100
+#: Of the first so many words, which hold the most frequent ones, those up to this length are never dropped.
+KEPT, KEPT_LENGTH = 50_000, 30
 #: Bytes of text, or ids, that are worked on at a time.
 BATCH_BYTES = 4_000_000
 #: Where a text can't be cut before a blank: inside white space.
@@ -89,14 +91,25 @@ class Vocabulary:
         # Joining these can bring up a pair of lower rank, which then has to come first.
         self.hasty = {x for key, rank in pairs for x in (key >> 32, key & 0xFFFFFFFF) if x > rank}
         self.split = regex.compile(SPLIT)
-        self.forget()
+        self.known: dict[str, int] = {}
+        self.held = 0
+        self.ids, self.counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
 
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        """Drop the words that were met late."""
+        kept = [w for w in islice(self.known, KEPT) if len(w) <= KEPT_LENGTH]
+        own = self.remembered().take(pa.array([self.known[w] for w in kept], pa.int64()))
+        self.ids, self.counts = [own.flatten().to_numpy()], [own.value_lengths().to_numpy().astype(np.int64)]
+        self.known = {w: k for k, w in enumerate(kept)}
+        self.held = sum(map(len, kept)) + PER_WORD * len(kept)
+
+    def remembered(self) -> pa.ListArray:
+        """The token ids of every known word."""
+        self.ids, self.counts = [np.concatenate(self.ids)], [np.concatenate(self.counts)]
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(self.counts[0])].astype(np.int32)), pa.array(self.ids[0]))
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of neighbouring tokens, -1 where they don't join."""
@@ -172,10 +185,11 @@ class Vocabulary:
         ends = np.r_[0, np.cumsum(counts)][np.cumsum(sizes)]
         self.ids.append(ids)
         self.counts.append(np.diff(ends, prepend=0))
+        self.held += sum(map(len, flat)) + PER_WORD * len(words)
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The token ids of every text (null: none)."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.forget()
         known, numbers = self.known, []
         old = len(known)
@@ -188,8 +202,7 @@ class Vocabulary:
                 words = text.replace(" ", "\x1f ").split("\x1f")
             numbers.append(np.fromiter([known.setdefault(w, len(known)) for w in words], np.int64, len(words)))
         self.learn(list(islice(known, old, None)))
-        self.ids, self.counts = [np.concatenate(self.ids)], [np.concatenate(self.counts)]
-        words = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(self.counts[0])].astype(np.int32)), pa.array(self.ids[0]))
+        words = self.remembered()
         flat = np.concatenate([np.zeros(0, np.int64), *numbers])
         ids = words.take(pa.array(flat)).flatten()
         ends = np.r_[0, np.cumsum(self.counts[0][flat])][np.cumsum([0, *map(len, numbers)])]

@@ -56,8 +56,7 @@ def _fold(parts: int) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones outside the held-out quarter."""
     docs = load(spark, folder, "documents")
-    labelled = docs.join(load(spark, folder, "labels").select("doc_id", "quality"), "doc_id").where(_fold(4) != 2)
-    network = quality.train(labelled, label_col="quality")
+    network = quality.train(docs, load(spark, folder, "labels").where(_fold(4) != 2), label_col="quality")
     return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), quality.score(spark, network, F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

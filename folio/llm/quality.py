@@ -78,19 +78,21 @@ class Network:
         flat = to_active.reshape(-1, FILTERS)
         return [windows.T @ flat, flat.sum(0), pooled.T @ back, back.sum(0), most.T @ error, error.sum(keepdims=True)]
 
-    def learn(self, texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.004,
+    def learn(self, texts: list[str], labels: np.ndarray, total: int = 750, batch: int = 32, rate: float = 0.004,
               seed: int = 0) -> Network:
-        """Fit the weights by Adam; in total, label 1 counts twice as much as label 0, so that good texts stay."""
+        """Fit the weights by ``total`` steps of Adam, however few the texts.
+
+        In total, label 1 counts twice as much as label 0, so that good texts stay.
+        """
         rng = np.random.default_rng(seed)
         share = np.clip(np.bincount(labels, minlength=2) / len(labels), 1e-6, None)
         balance = (np.array([1, 2]) / 3 / share)[labels].astype(np.float32)
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
         raw, step = [t.encode() for t in texts], 0
-        total = epochs * -(-len(texts) // batch)
-        for _ in range(epochs):
+        while step < total:
             order = rng.permutation(len(texts))
-            for at in range(0, len(texts), batch):
+            for at in range(0, len(texts), batch)[:total - step]:
                 rows = order[at:at + batch]
                 data = np.frombuffer(b"".join([raw[i] for i in rows]), np.uint8)
                 offsets = np.r_[0, np.cumsum([len(raw[i]) for i in rows])]
@@ -116,28 +118,40 @@ def _chance(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def train(texts: DataFrame, text_col: str = "text", label_col: str = "label", id_col: str = "doc_id", *,
-          rows_per_label: int = 1000, longest: int = 20_000) -> Network:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label", *,
+          rows_per_label: int = 1000, most_bytes: int = 32_000_000) -> Network:
     """A network fitted to a bounded sample of labelled texts.
 
-    The sample holds at most ``rows_per_label`` texts of either label (0 and
-    1), of at most ``longest`` bytes each, in the order of a hash of their
-    ids, so reruns agree.  Rows without a text or label are left out.  With no
-    text of either label the network stays as it was drawn.
+    The sample is chosen from ``labels`` (an id and 0 or 1), ``rows_per_label``
+    ids of either label in the order of a hash, so reruns agree; only their
+    texts are fetched from ``docs``.  If these take more than ``most_bytes``,
+    those that come late in that order are left out.  Rows without an id, a
+    text or a label are never used, and texts of any length are.  With no
+    usable row the network stays as it was drawn.
     """
-    usable = texts.where(F.octet_length(text_col).between(1, longest)) \
-        .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-                F.xxhash64(F.col(id_col)).alias("turn"))
-    rows = [r for label in (0, 1)
-            for r in usable.where(F.col("label") == label).orderBy("turn", "text").limit(rows_per_label).collect()]
+    spark, turn = docs.sparkSession, F.xxhash64("id")
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
+    chosen = [marked.where(F.col("label") == label).distinct().orderBy(turn, "id").limit(rows_per_label) for label in (0, 1)]
+    ids = spark.createDataFrame([r for rows in chosen for r in rows.collect()], marked.schema)
+    # At most rows_per_label ids of either label, so this join never moves the documents.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") > 0) \
+        .join(F.broadcast(ids), "id").withColumn("turn", turn)
+    sizes = texts.groupBy("turn").agg(F.sum(F.octet_length("text")).alias("size")).orderBy("turn").collect()
+    fits = np.cumsum([r["size"] for r in sizes]) <= most_bytes
     network = Network()
-    if rows:
+    if fits.any():
+        rows = texts.where(F.col("turn") <= sizes[int(fits.sum()) - 1]["turn"]).collect()
+        rows.sort(key=lambda r: (r["turn"], r["text"], r["label"]))
         network.learn([r["text"] for r in rows], np.array([r["label"] for r in rows]))
     return network
 
 
 def score(spark: SparkSession, network: Network, text: Column) -> Column:
-    """Probability from 0 to 1 that a text has label 1; null texts count as empty."""
+    """Probability from 0 to 1 that a text has label 1.
+
+    Null texts count as empty, texts of any length are read whole, and equal
+    texts score alike.
+    """
     ship_package(spark)
 
     def run(texts: pa.Array) -> pa.Array:

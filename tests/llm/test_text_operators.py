@@ -43,16 +43,28 @@ def test_languages_of_held_out_documents(spark, data_dir):
 
 
 def test_quality_of_held_out_documents(spark, data_dir):
-    table = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(
-        spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     out = F.pmod("doc_id", F.lit(4)) == 2
-    network = quality.train(table.where(~out), label_col="quality", rows_per_label=400)
-    found = table.where(out).select("quality", (quality.score(spark, network, F.col("text")) >= 0.5).cast("int").alias("p"))
+    network = quality.train(docs, labels.where(~out), label_col="quality", rows_per_label=400)
+    found = docs.join(labels, "doc_id").where(out).select("quality", (quality.score(spark, network, F.col("text")) >= 0.5).cast("int").alias("p"))
     assert found.where("quality = p").count() >= 0.93 * found.count()
-    scores = network.score(pa.array(["", None, "x", "a fine text", "x"]))
+    scores = network.score(pa.array(["", None, "x", "a fine text", "x", "a fine text " * 50_000]))
     assert ((scores >= 0) & (scores <= 1)).all() and scores[0] == scores[1] and scores[2] == scores[4]
 
 
+def test_quality_learns_from_few_rows_and_none(spark):
+    # Made-up texts: tidy sentences against runs of marks.
+    rows = [(i, "a tidy sentence of plain words " * (i % 5 + 1) if i % 2 else "@@## $$ %% 77 !! " * (i % 7 + 2)) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (None, "x"), (90, None), (1, rows[1][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)] + [(None, 1), (90, 0), (999, 1), (3, None)], "doc_id long, label int")
+    network = quality.train(docs, labels)
+    scores = network.score(pa.array([t for _, t in rows[20:]]))
+    assert (scores[1::2] > 0.7).all() and (scores[::2] < 0.3).all()
+    drawn = quality.train(docs, labels.limit(0))
+    assert (drawn.weights[0] == quality.Network().weights[0]).all()
+    assert (quality.train(docs.limit(0), labels).weights[0] == drawn.weights[0]).all()
+
+
 def test_fingerprints_find_edits():
     lines = [f"paragraph {i} has words of its own such as {i * i} and {i ** 3}\n" for i in range(40)]
     text = "".join(lines)
