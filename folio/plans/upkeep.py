@@ -34,7 +34,7 @@ def refresh_catalogue(spark: SparkSession, base: str, out: str | None = None) ->
     fields = ["fetched_at", *DESCRIPTIVE_COLUMNS]
     newest = _usable_records(tables.book_pages(spark, base)).groupBy(F.col("key").alias("page_key")) \
         .agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "_arrival")).alias("page"))
-    stored = dedup.first_per_key(tables.books(spark, base), "key", "_id")
+    stored = dedup.first_stored(tables.books(spark, base), "key", "_id")
     seen = F.col("page_key").isNotNull()
     both = stored.join(newest, stored["key"] == newest["page_key"], "full_outer")
     path = out.rstrip("/") if out else scratch_path(spark, "refresh_catalogue")
@@ -60,7 +60,7 @@ def book_change_history(spark: SparkSession, base: str) -> DataFrame:
 
 def preview_dump_restore(spark: SparkSession, base: str) -> DataFrame:
     """Books that would be lost, added or changed if the dumps replaced the catalogue."""
-    stored = dedup.first_per_key(tables.books(spark, base), "key", "_id") \
+    stored = dedup.first_stored(tables.books(spark, base), "key", "_id") \
         .select(F.col("key").alias("old_key"), F.struct(*DESCRIPTIVE_COLUMNS).alias("old"))
     restored = catalogue.restore_dump_clear(spark, base) \
         .select(F.col("key").alias("new_key"), F.struct(*DESCRIPTIVE_COLUMNS).alias("new"))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folio.functions.text import SITE_BASE, book_key
-from folio.operators import dedup
 from folio.schema import CATALOGUE_COLUMNS, LINK_LINES_SCHEMA
 from folio.sources import dumps
 from folio.sources.catalogue import append_once, write_catalogue
@@ -54,9 +53,7 @@ def restore_batch(batch: DataFrame, target: str, rejected: str) -> None:
     lines = _number(batch)
     dump_status = dumps.validate_dump_files(lines).cache()
     dumps.rejection_reason(dump_status).write.mode("append").parquet(rejected)
-    records = dumps.read_dump(lines, dump_status)
-    first = dedup.first_per_key(records, "key", ["file", "line_no"])
-    fresh = dedup.new_records(first, stored_keys(spark, target), "key")
+    fresh = dumps.first_records(lines, dump_status, stored_keys(spark, target))
     write_catalogue(fresh.select(*CATALOGUE_COLUMNS), target)
     dump_status.unpersist()
 
