@@ -84,15 +84,18 @@ def _spearman_from_pairs(pairs: DataFrame, x: str, y: str, n: int) -> DataFrame:
     return agg.select(F.col("n").cast("bigint"), _clamp(rho).alias("spearman"))
 
 
-def grouped_spearman(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
+def grouped_spearman(df: DataFrame, group: str, x: str, y: str, count: str | None = None) -> DataFrame:
     """Spearman's coefficient of x and y within every group: ``(group, n, spearman)``.
 
+    ``count`` names a column that tells how many rows each row stands for.
+
     Ranks are per group, computed on the distinct (group, value) counts;
     large inputs are ranked in ordered ranges (see ``ranks``), so one
     group's many distinct values never fall to a single task.
     """
-    kept = df.select(group, x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    pairs = kept.groupBy(group, x, y).agg(F.count(F.lit(1)).alias("_c"))
+    kept = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
+        .select(group, x, y, (F.lit(1).cast("bigint") if count is None else F.col(count)).alias("_n"))
+    pairs = kept.groupBy(group, x, y).agg(F.sum("_n").alias("_c"))
     distinct_pairs = pairs.count()
 
     def ranks(col: str, out: str) -> DataFrame:

@@ -125,6 +125,14 @@ def top_genre_categories(spark: SparkSession, base: str, n: int = 10,
     return deliver_counts(spark, top, "category", _out(spark, out, "top_genre_categories"))
 
 
+#: The two fields of each correlation analysis, and whether rows with a zero drop.
+CORRELATED_FIELDS = {
+    "ratings_correlation": ("average_rating_litres", "average_rating_livelib", True),
+    "votes_reviews_correlation": ("votes_count_litres", "reviews_count", True),
+    "listing_writing_years_correlation": ("date_litres", "date_writing", False),
+}
+
+
 def _correlation(spark: SparkSession, base: str, x: str, y: str, drop_zero: bool,
                  name: str, out: str | None) -> DataFrame:
     tabs = correlation_tables(spark, tables.books(spark, base), x, y, drop_zero,
@@ -134,20 +142,18 @@ def _correlation(spark: SparkSession, base: str, x: str, y: str, drop_zero: bool
 
 def ratings_correlation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Shop rating against external rating, zeros dropped."""
-    return _correlation(spark, base, "average_rating_litres", "average_rating_livelib", True,
-                        "ratings_correlation", out)
+    return _correlation(spark, base, *CORRELATED_FIELDS["ratings_correlation"], "ratings_correlation", out)
 
 
 def votes_reviews_correlation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Shop vote count against review count, zeros dropped."""
-    return _correlation(spark, base, "votes_count_litres", "reviews_count", True,
-                        "votes_reviews_correlation", out)
+    return _correlation(spark, base, *CORRELATED_FIELDS["votes_reviews_correlation"], "votes_reviews_correlation", out)
 
 
 def listing_writing_years_correlation(spark: SparkSession, base: str,
                                       out: str | None = None) -> DataFrame:
     """Listing year against writing year, zeros kept."""
-    return _correlation(spark, base, "date_litres", "date_writing", False,
+    return _correlation(spark, base, *CORRELATED_FIELDS["listing_writing_years_correlation"],
                         "listing_writing_years_correlation", out)
 
 

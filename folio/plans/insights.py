@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from folio.operators import dedup, similar, taxonomy as tax
 from folio.plans import tables
 from folio.plans.analyses import LABEL_MAP_SQL
+from folio.session import ship_package
 
 #: Starts of the e-book price bands; a band ends just below the next start.
 PRICE_BANDS = (0, 100, 200, 300, 500, 1000)
@@ -61,15 +62,24 @@ def plain_spelling(text: str) -> str:
     return re.sub(f"[{WHITE_SPACE}]+", " ", bare).strip(" ")
 
 
-def merge_author_spellings(spark: SparkSession, base: str) -> DataFrame:
-    """Every author spelling with the most frequent one of those that differ in case, accents or spacing only."""
-    def plain(names: pa.Array) -> pa.Array:
-        return pa.array([plain_spelling(x) for x in names.to_pylist()], pa.string())
+def plain_spellings(names: pa.Array) -> pa.Array:
+    """``plain_spelling`` of an Arrow array; null stays null."""
+    return pa.array([None if x is None else plain_spelling(x) for x in names.to_pylist()], pa.string())
+
+
+def author_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """``(author, plain, merged_author, count)`` of every author spelling in the catalogue."""
     counted = tables.books(spark, base).where(F.col("author").isNotNull()).groupBy("author").agg(F.count(F.lit(1)).alias("count"))
+    ship_package(spark)
     # A group holds the distinct spellings of one name, however many rows they have.
-    spellings = Window.partitionBy("_plain").orderBy(F.desc("count"), "author")
-    return counted.withColumn("_plain", F.arrow_udf(plain, T.StringType())("author")) \
-        .select("author", F.first("author").over(spellings).alias("merged_author"), "count")
+    spellings = Window.partitionBy("plain").orderBy(F.desc("count"), "author")
+    return counted.withColumn("plain", F.arrow_udf(plain_spellings, T.StringType())("author")) \
+        .select("author", "plain", F.first("author").over(spellings).alias("merged_author"), "count")
+
+
+def merge_author_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Every author spelling with the most frequent one of those that differ in case, accents or spacing only."""
+    return author_spellings(spark, base).select("author", "merged_author", "count")
 
 
 def similar_books(spark: SparkSession, base: str, n: int = 5) -> DataFrame:

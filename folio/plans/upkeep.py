@@ -19,7 +19,7 @@ from folio.sources.reports import write_result
 WATCHED = ["buy_price", "average_rating_litres", "votes_count_litres", "reviews_count"]
 
 
-def _usable_records(pages: DataFrame) -> DataFrame:
+def usable_records(pages: DataFrame) -> DataFrame:
     """Typed records of pages that show a title or an author, with their arrival position."""
     records = X.parse_pages(X.arrival_order(pages), keep=["url", "fetched_at", "_arrival"])
     return records.where(F.col("key").isNotNull() & (F.col("book_name").isNotNull() | F.col("author").isNotNull()))
@@ -32,7 +32,7 @@ def refresh_catalogue(spark: SparkSession, base: str, out: str | None = None) ->
     is null for books without a usable page.
     """
     fields = ["fetched_at", *DESCRIPTIVE_COLUMNS]
-    newest = _usable_records(tables.book_pages(spark, base)).groupBy(F.col("key").alias("page_key")) \
+    newest = usable_records(tables.book_pages(spark, base)).groupBy(F.col("key").alias("page_key")) \
         .agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "_arrival")).alias("page"))
     stored = dedup.first_stored(tables.books(spark, base), "key", "_id")
     seen = F.col("page_key").isNotNull()
@@ -51,7 +51,7 @@ def book_change_history(spark: SparkSession, base: str) -> DataFrame:
     one has no ``valid_to``.
     """
     watched = F.struct(*WATCHED)
-    shown = _usable_records(tables.book_pages(spark, base)).groupBy("key", "fetched_at") \
+    shown = usable_records(tables.book_pages(spark, base)).groupBy("key", "fetched_at") \
         .agg(F.max_by(watched, "_arrival").alias("now"))
     in_time = Window.partitionBy("key").orderBy("fetched_at")
     starts = shown.withColumn("before", F.lag("now").over(in_time)).where(~F.col("now").eqNullSafe(F.col("before")))

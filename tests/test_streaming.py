@@ -144,3 +144,31 @@ def test_a_repeated_batch_adds_nothing(spark):
     assert spark.read.parquet(target).count() < 20
     append_once(spark.range(10), target, "q-1")
     assert spark.read.parquet(target).count() == 20
+
+
+def test_a_running_top_and_correlations_follow_each_batch(spark):
+    import random
+
+    work, rng, names = tempfile.mkdtemp(prefix="folio-test-"), random.Random(3), STORED_SCHEMA.fieldNames()
+
+    def row(i):
+        vals = {"_id": f"{i:024x}", "key": f"/k{i}/", "author": rng.choice("abcdefgh") if i < 60 else rng.choice("gh"),
+                "votes_count_litres": rng.choice([None, 0, 1, 2, 3, 9]), "reviews_count": rng.choice([0, 1, 5, 7])}
+        return tuple(vals.get(n) for n in names)
+    rows = [row(i) for i in range(90)]
+    for part in range(3):       # the queries stop and start again after every file
+        write_files(spark, f"{work}/new{part}", [rows[30 * part:30 * part + 30]], STORED_SCHEMA)
+        os.makedirs(f"{work}/in", exist_ok=True)
+        os.rename(f"{work}/new{part}/part-00000.parquet", f"{work}/in/part-{part}.parquet")
+        stream = lambda: counts.catalogue_stream(spark, f"{work}/in")
+        counts.running_top(stream(), "author", 3, f"{work}/top", f"{work}/ck1").awaitTermination()
+        so_far = spark.createDataFrame(rows[:30 * part + 30], STORED_SCHEMA)
+        from folio.operators import stats
+        from folio.operators.counts import top_values
+        assert spark.read.parquet(f"{work}/top").orderBy("rank").collect() == top_values(so_far, "author", 3).orderBy("rank").collect()
+    fields = {"one": ("votes_count_litres", "reviews_count", True), "none": ("volume", "weight", False)}
+    counts.running_correlations(stream(), fields, f"{work}/rho", f"{work}/ck2").awaitTermination()
+    kept = stats.complete_rows(so_far, ["votes_count_litres", "reviews_count"], drop_zero=True)
+    want = stats.spearman(kept, "votes_count_litres", "reviews_count").first()
+    got = {r["analysis"]: (r["n"], r["spearman"]) for r in spark.read.parquet(f"{work}/rho").collect()}
+    assert got["none"] == (0, None) and got["one"][0] == want["n"] and abs(got["one"][1] - want["spearman"]) < 1e-12
