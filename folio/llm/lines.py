@@ -5,8 +5,9 @@ meet by hash; different ones when they share a search key and their edit
 similarity is high enough.  Four keys are the hashes of a line's beginning and
 end: if only one stretch of a line changed, what is left before or after it is
 long enough for one of them to agree.  The other keys each join two values of a
-MinHash sketch, for lines with changes in several places.  No key depends on
-how many other lines there are.
+MinHash sketch, for lines with changes in several places.  In lines so short
+that only one letter may differ, each key leaves out one letter.  No key depends
+on how many other lines there are.
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from folio.llm.components import connected
-from folio.llm.tables import free_name, stored
-from folio.llm.wordblocks import BASE, BYTE_VALUES, byte_blocks, mix, span_hashes
+from folio.llm.tables import free_name, sent_whole, stored
+from folio.llm.wordblocks import BASE, BYTE_VALUES, INVERSE, byte_blocks, mix, powers, span_hashes
 from folio.session import ship_package, spread
 
 #: Bytes of a feature of the sketch, and values in a sketch.
 FEATURE, SKETCH = 10, 10
 #: Bytes of text that are hashed at a time, so that the work stays in the processor's cache.
 BLOCK = 250_000
-#: Rows of three or four numbers that a broadcast may have (some 40 MB).
-FEW_ROWS = 1_000_000
-LINES = "id long, line int, hash long, keys array<long>"
+LINES = "id long, own long, line int, hash long"
+#: Marks beyond ASCII, which are no part of what is compared.
+OTHER_MARKS = r"[^\p{L}\p{N}\x00-\x7F]+"
 
 _compared = np.zeros(256, bool)
 _compared[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
@@ -67,28 +69,61 @@ def sketch_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, own: np.nd
     return [np.where(end - start < FEATURE, own, mix(a << np.uint64(32) | b)) for a, b in zip(least, least[1:] + least[:1])]
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Hash and search keys of every line that has a letter or digit; texts come in lower case."""
-    for batch in batches:
-        ids = batch.column("id").to_numpy(zero_copy_only=False)
-        for top, data, offsets in byte_blocks(batch.column("text"), BLOCK):
-            feeds = np.flatnonzero(data == 10)
-            cut = np.unique(np.concatenate([offsets, feeds + 1]))
-            kept = _compared[data]
-            place = np.r_[0, np.cumsum(kept)][cut]
-            begin = cut[:-1][np.diff(place) > 0]
-            start, end = place[:-1][np.diff(place) > 0], place[1:][np.diff(place) > 0]
-            if not len(start):
-                continue
+def letter_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, most: int) -> list[np.ndarray]:
+    """Hashes of every line without its first, second, ... letter, up to ``most`` of them; 0 past its end."""
+    values = BYTE_VALUES[text]
+    total = np.r_[np.uint64(0), np.cumsum(values * powers(BASE, len(values)), dtype=np.uint64)]
+    back, out = powers(INVERSE, len(values) + 1)[start], []
+    for k in range(most):
+        at = np.minimum(start + k, end - 1)
+        left = (total[at] - total[start] + (total[end] - total[at + 1]) * np.uint64(INVERSE)) * back
+        out.append(np.where(start + k < end, mix(left + (end - start - 1).astype(np.uint64)), 0))
+    return out
+
+
+def _lines_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """(text, start, end, hash, place of the document in the batch, number) of the lines that have a letter or digit."""
+    for top, data, offsets in byte_blocks(batch.column("text"), BLOCK):
+        feeds = np.flatnonzero(data == 10)
+        cut = np.unique(np.concatenate([offsets, feeds + 1]))
+        kept = _compared[data]
+        place = np.r_[0, np.cumsum(kept)][cut]
+        begin = cut[:-1][np.diff(place) > 0]
+        start, end = place[:-1][np.diff(place) > 0], place[1:][np.diff(place) > 0]
+        if len(start):
             text = data[kept]
-            own = span_hashes(BYTE_VALUES[text], start, end)
-            keys = np.stack(end_keys(text, start, end, similarity) + sketch_keys(text, start, end, own), axis=1)
             doc = np.searchsorted(offsets, begin, "right") - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids[doc + top]), pa.array((np.searchsorted(feeds, begin) - np.searchsorted(feeds, offsets[doc])).astype(np.int32)),
-                pa.array(own.view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * keys.shape[1], keys.view(np.int64).ravel())],
-                ["id", "line", "hash", "keys"])
+            yield (text, start, end, span_hashes(BYTE_VALUES[text], start, end), doc + top,
+                   (np.searchsorted(feeds, begin) - np.searchsorted(feeds, offsets[doc])).astype(np.int32))
+
+
+def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every line."""
+    for batch in batches:
+        for _, _, _, hashes, docs, numbers in _lines_of(batch):
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(docs)), batch.column("own").take(pa.array(docs)),
+                                              pa.array(numbers), pa.array(hashes.view(np.int64))], ["id", "own", "line", "hash"])
+
+
+def _key_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Every search key of every different line of a batch."""
+    for batch in batches:
+        seen = np.zeros(0, np.uint64)
+        for text, start, end, own, _, _ in _lines_of(batch):
+            _, first = np.unique(own, return_index=True)
+            first = first[~np.isin(own[first], seen, assume_unique=True)]
+            seen = np.r_[seen, own[first]]
+            start, end, own = start[first], end[first], own[first]
+            changes = ((1 - similarity) * (end - start) + 1e-6).astype(np.int64)
+            found = []
+            if (long := changes > 1).any():
+                a, b, c = start[long], end[long], own[long]
+                found += [(key, c) for key in end_keys(text, a, b, similarity) + sketch_keys(text, a, b, c)]
+            if (short := changes == 1).any():
+                a, b, c = start[short], end[short], own[short]
+                found += [(key[key > 0], c[key > 0]) for key in [c, *letter_keys(text, a, b, int((b - a).max()))]]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["key", "hash"])
 
 
 def within(a: str, b: str, most: int) -> bool:
@@ -134,17 +169,12 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         yield batch.select(["hash", "hash_b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _sent_whole(df: DataFrame) -> DataFrame:
-    """``df`` for a broadcast join if it is stored and has few narrow rows, else for any join."""
-    return F.broadcast(df) if df.count() <= FEW_ROWS else df
-
-
 def _line_texts(wanted: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """``(hash, text)`` of the lines in ``wanted``, from their first occurrences."""
-    places = stored(distinct.join(wanted.select("hash").distinct(), "hash").select("hash", "first.id", "first.line"), "wanted-lines")
-    return stored(texts.join(_sent_whole(stored(places.select("id").distinct(), "wanted-texts")), "id", "left_semi")
-                  .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-                  .join(_sent_whole(places), ["id", "line"])
+    places = stored(distinct.join(wanted.select("hash").distinct(), "hash").select("hash", "first.*"), "wanted-lines")
+    return stored(texts.join(sent_whole(stored(places.select("id", "own").distinct(), "wanted-texts")), ["id", "own"], "left_semi")
+                  .select("id", "own", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                  .join(sent_whole(places), ["id", "own", "line"])
                   .select("hash", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "").alias("text"))
                   .dropDuplicates(["hash"]), "line-texts")
 
@@ -159,13 +189,16 @@ def _links(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, similarity: float = 0.8) -> DataFrame:
-    """``(id, line)`` of every line that goes: all but the first occurrence of a group of similar lines.
+    """``(id, own, line)`` of every line that goes: all but the first occurrence of a group of similar lines.
 
     Lines count from 0; the first occurrence has the smallest id, then the
-    smallest number.  Two lines are linked if their edit similarity is at least
+    smallest number.  ``own`` is the XXH64 hash of the text, which tells
+    different texts under one id apart.  Two lines are linked if their edit similarity is at least
     ``similarity`` and they share a search key; a group is what links reach.
     Lines that differ in one stretch always share a key; with changes in
     several places a pair can be missed, the more likely the more there are.
+    Lines so short that one letter may differ at most (5 to 9 letters at 0.8)
+    are linked among themselves, and never missed.
 
     Thousands of variants of one line would make a link for every pair.  So the
     lines of a key are first held against one of them, and then every pair is
@@ -173,16 +206,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     digit and texts without an id take no part.
     """
     ship_package(docs.sparkSession)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = stored(spread(texts.withColumn("text", F.lower("text")))
-                   .mapInArrow(lambda batches: _line_batches(batches, similarity), LINES), "lines")
-    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first"), (F.count("*") > 1).alias("repeated")),
+    texts = docs.where(F.col(id_col).isNotNull()) \
+        .select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("own"), F.col(text_col).alias("text"))
+    plain = F.when(F.length("text") == F.octet_length("text"), F.col("text")).otherwise(F.regexp_replace("text", OTHER_MARKS, ""))
+    lower = spread(texts.withColumn("text", F.lower(plain)))
+    lines = stored(lower.mapInArrow(_line_batches, LINES), "lines")
+    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "own", "line")).alias("first"), (F.count("*") > 1).alias("repeated")),
                       "distinct-lines")
 
-    keyed = lines.select("hash", F.explode("keys").alias("key"))
-    shared = stored(keyed.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last"))
-                    .where("head != last").select("key", "head"), "shared-keys")
-    members = stored(keyed.join(_sent_whole(shared), "key").distinct(), "key-members")
+    # Keys that only one line has go after a single shuffle of keys and hashes.
+    key = Window.partitionBy("key")
+    keyed = lower.mapInArrow(lambda batches: _key_batches(batches, similarity), "key long, hash long")
+    members = stored(keyed.select("key", "hash", F.lag("hash").over(key.orderBy("hash")).alias("before"), F.min("hash").over(key).alias("head"),
+                                  F.max("hash").over(key).alias("last"))
+                     .where("head != last and (before is null or before != hash)").select("key", "hash", "head"), "key-members")
     found = _line_texts(members, distinct, texts)
     links = _links(members.where("hash != head").withColumnRenamed("head", "hash_b"), found, similarity)
     groups = stored(connected(links, "hash", "hash_b"), "head-groups")
@@ -201,7 +238,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("hash", F.coalesce("component", "hash").alias("component"), "first")
     first = grouped.groupBy("component").agg(F.min("first").alias("first"))
     stays = stored(grouped.drop("first").join(first, "component").select("hash", "first"), "kept-lines")
-    return lines.join(stays, "hash").where(F.struct("id", "line") != F.col("first")).select("id", "line")
+    return lines.join(stays, "hash").where(F.struct("id", "own", "line") != F.col("first")).select("id", "own", "line")
 
 
 def _without(text: Column, lines: Column) -> Column:
@@ -225,10 +262,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     at, gone = free_name(docs, "_at"), free_name(docs, "_gone")
     removed = repeated_lines(docs, id_col, text_col, similarity=similarity).distinct() \
-        .groupBy(F.col("id").alias(at)).agg(F.collect_list("line").alias(gone))
+        .groupBy(F.struct("id", "own").alias(at)).agg(F.collect_list("line").alias(gone))
     cut = F.when(F.col(gone).isNull(), F.col(text_col)) \
         .otherwise(_without(F.when(F.col(gone).isNotNull(), F.col(text_col)), F.col(gone)))
     columns = [cut.alias(c) if c == text_col else F.col(c) for c in docs.columns]
     if removed_col:
         columns.append(F.coalesce(F.size(gone), F.lit(0)).alias(removed_col))
-    return docs.join(removed, F.col(id_col) == F.col(at), "left").select(*columns)
+    return docs.join(removed, F.struct(F.col(id_col).cast("long"), F.xxhash64(text_col)) == F.col(at), "left").select(*columns)

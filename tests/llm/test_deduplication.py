@@ -82,6 +82,15 @@ def test_repeated_lines(spark):
         (6, "", 2), (6, "", 2)], key=str)
 
 
+def test_lines_of_different_texts_under_one_id(spark):
+    rows = [(5, "only in the first text\nshared line of both\n———\n———"), (5, "shared line of both\nonly in the second one\n———"), (7, "———")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed_col="n").collect()
+    assert sorted(r["n"] for r in got) == [0, 0, 1]
+    kept = "\n".join(r["text"] for r in got)
+    assert kept.count("shared line") == kept.count("the first text") == kept.count("the second one") == 1 and kept.count("———") == 4
+    assert lines.drop_repeated_lines(spark.createDataFrame(rows[:0], "doc_id long, text string")).count() == 0
+
+
 def test_variants_of_a_line_keep_one(spark, words):
     base = words[:80]
     rows = [(i, " ".join(base[:i] + [words[200 + i]] + base[i + 1:])) for i in range(40)] + [(99, " ".join(words[300:380]))]
@@ -126,3 +135,23 @@ def test_variants_are_found_among_many_lines_that_share_their_keys(spark, words)
     pairs = [(opening + x, opening + changed(x, rng, 5)) for x in (other() for _ in range(20))]
     table = spark.createDataFrame(list(enumerate(rows + [x for pair in pairs for x in pair])), "doc_id long, text string")
     assert sorted(r["id"] for r in lines.repeated_lines(table).collect()) == list(range(601, 640, 2))
+
+
+def test_short_lines_with_one_changed_letter_are_linked(spark):
+    rng = random.Random(10)
+    rows = list({str(rng.randrange(10**6)).zfill(6) for _ in range(700)} | {str(rng.randrange(10**7)).zfill(7) for _ in range(100)})
+    rows += [rows[0][:3] + rows[0][4:] + "x", "12", "13", "abcd", "abce"]
+    near = [(i, j) for i in range(len(rows)) for j in range(i) if lines.within(rows[i], rows[j], int(0.2 * max(len(rows[i]), len(rows[j])) + 1e-6))]
+    label = groups(range(len(rows)), near)
+    got = lines.repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted(r["id"] for r in got) == [i for i in range(len(rows)) if label[i] != i] and near
+
+
+def test_many_numbers_make_no_quadratic_work(spark):
+    numbers = spark.range(20_000).selectExpr("id as doc_id", "lpad(pmod(id * 7919, 1000000), 6, '0') as text").toPandas()
+    import numpy as np
+    import pyarrow as pa
+    batch = pa.RecordBatch.from_pandas(numbers.rename(columns={"doc_id": "id"}))
+    keys = np.concatenate([b.column("key").to_numpy() for b in lines._key_batches(iter([batch]), 0.8)])
+    _, sizes = np.unique(keys, return_counts=True)
+    assert len(keys) <= 8 * 20_000 and (sizes.astype(int) ** 2).sum() < 60 * 20_000
