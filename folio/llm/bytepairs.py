@@ -27,6 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folio.llm.wordblocks import give_back
 from folio.session import ship_package
 
 #: Contractions, then letters, digits or other marks with a blank before them, then white space.
@@ -239,7 +240,11 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
         for texts in batches:
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             done = [vocabulary.encode(part.to_pylist()) for part in _pieces(texts, sizes, BATCH_BYTES)]
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            done = pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            give_back()
+            yield done
+            del texts, done
+            give_back()
     return F.arrow_udf(run, T.ArrayType(T.IntegerType()))(text)
 
 
@@ -271,5 +276,8 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
                 texts = pa.Array.from_buffers(pa.binary(), len(part),
                                               [None, pa.py_buffer(ends[own].astype(np.int32)), data])
                 done.append(pc.if_else(part.is_valid(), texts, None))
-            yield pa.concat_arrays(done)
+            done = pa.concat_arrays(done)
+            yield done
+            del lists, done
+            give_back()
     return F.arrow_udf(run, T.BinaryType())(ids)

@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from folio.llm.components import connected
 from folio.llm.tables import free_name, sent_whole, stored
-from folio.llm.wordblocks import BASE, BYTE_VALUES, INVERSE, byte_blocks, mix, powers, span_hashes
+from folio.llm.wordblocks import BASE, BYTE_VALUES, INVERSE, byte_blocks, give_back, mix, powers, span_hashes
 from folio.session import ship_package, spread
 
 #: Bytes of a feature of the sketch, and values in a sketch.
@@ -100,6 +100,7 @@ def _lines_of(batch: pa.RecordBatch) -> Iterator[tuple]:
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every line."""
     for batch in batches:
+        give_back()
         for _, _, _, hashes, docs, numbers in _lines_of(batch):
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(docs)), batch.column("own").take(pa.array(docs)),
                                               pa.array(numbers), pa.array(hashes.view(np.int64))], ["id", "own", "line", "hash"])
@@ -108,6 +109,7 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _key_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Every search key of every different line of a batch."""
     for batch in batches:
+        give_back()
         seen = np.zeros(0, np.uint64)
         for text, start, end, own, _, _ in _lines_of(batch):
             _, first = np.unique(own, return_index=True)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.llm.wordblocks import byte_blocks
+from folio.llm.wordblocks import byte_blocks, give_back
 from folio.session import ship_package
 
 WIDTH, STRIDE, HALF = 8, 4, 128         # bytes a filter sees, bytes it moves on, bytes of half a chunk
@@ -155,5 +155,7 @@ def score(spark: SparkSession, network: Network, text: Column) -> Column:
     ship_package(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(network.score(texts), pa.float64())
+        scores = pa.array(network.score(texts), pa.float64())
+        give_back()
+        return scores
     return F.arrow_udf(run, T.DoubleType())(text)

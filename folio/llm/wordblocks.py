@@ -9,6 +9,7 @@ the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,18 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 _POWERS: dict[int, np.ndarray] = {}
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later tasks; without this each holds the
+    most that it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # of the GNU C library
+    if trim:
+        trim(0)
+
+
 class WordBlock(NamedTuple):
     """Consecutive texts of a batch; words are numbered through the block."""
 
