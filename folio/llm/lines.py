@@ -31,6 +31,8 @@ FEATURE, SKETCH = 10, 10
 #: Bytes of text that are hashed at a time, so that the work stays in the processor's cache.
 BLOCK = 250_000
 LINES = "id long, own long, line int, hash long"
+#: Pairs that are dealt anew before they are judged, so that a small table keeps all cores busy.
+FEW_PAIRS = 200_000
 #: Marks beyond ASCII, which are no part of what is compared.
 OTHER_MARKS = r"[^\p{L}\p{N}\x00-\x7F]+"
 
@@ -107,7 +109,7 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Every search key of every different line of a batch."""
+    """Every search key of every different line of a batch, with the line's hash and number of letters."""
     for batch in batches:
         give_back()
         seen = np.zeros(0, np.uint64)
@@ -116,16 +118,18 @@ def _key_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
             first = first[~np.isin(own[first], seen, assume_unique=True)]
             seen = np.r_[seen, own[first]]
             start, end, own = start[first], end[first], own[first]
+            letters = np.r_[0, np.cumsum((text & 0xC0) != 0x80)]
+            letters = letters[end] - letters[start]
             changes = ((1 - similarity) * (end - start) + 1e-6).astype(np.int64)
             found = []
             if (long := changes > 1).any():
-                a, b, c = start[long], end[long], own[long]
-                found += [(key, c) for key in end_keys(text, a, b, similarity) + sketch_keys(text, a, b, c)]
+                a, b, c, n = start[long], end[long], own[long], letters[long]
+                found += [(key, c, n) for key in end_keys(text, a, b, similarity) + sketch_keys(text, a, b, c)]
             if (short := changes == 1).any():
-                a, b, c = start[short], end[short], own[short]
-                found += [(key[key > 0], c[key > 0]) for key in [c, *letter_keys(text, a, b, int((b - a).max()))]]
+                a, b, c, n = start[short], end[short], own[short], letters[short]
+                found += [(key[key > 0], c[key > 0], n[key > 0]) for key in [c, *letter_keys(text, a, b, int((b - a).max()))]]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["key", "hash"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["key", "hash", "size"])
 
 
 def within(a: str, b: str, most: int) -> bool:
@@ -184,10 +188,11 @@ def _line_texts(wanted: DataFrame, distinct: DataFrame, texts: DataFrame) -> Dat
 def _links(pairs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(hash, hash_b)`` whose texts in ``found`` are similar enough."""
     pairs = stored(pairs.select("hash", "hash_b").distinct(), "line-pairs")
-    return stored(pairs.join(found.withColumnRenamed("text", "text_a"), "hash")
-                  .join(found.select(F.col("hash").alias("hash_b"), F.col("text").alias("text_b")), "hash_b")
-                  .repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)    # little data, but slow to judge
-                  .mapInArrow(lambda batches: _similar_pairs(batches, similarity), "hash long, hash_b long"), "line-links")
+    texts = pairs.join(found.withColumnRenamed("text", "text_a"), "hash") \
+        .join(found.select(F.col("hash").alias("hash_b"), F.col("text").alias("text_b")), "hash_b")
+    if pairs.count() <= FEW_PAIRS:
+        texts = texts.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)
+    return stored(texts.mapInArrow(lambda batches: _similar_pairs(batches, similarity), "hash long, hash_b long"), "line-links")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, similarity: float = 0.8) -> DataFrame:
@@ -218,21 +223,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Keys that only one line has go after a single shuffle of keys and hashes.
     key = Window.partitionBy("key")
-    keyed = lower.mapInArrow(lambda batches: _key_batches(batches, similarity), "key long, hash long")
-    members = stored(keyed.select("key", "hash", F.lag("hash").over(key.orderBy("hash")).alias("before"), F.min("hash").over(key).alias("head"),
-                                  F.max("hash").over(key).alias("last"))
-                     .where("head != last and (before is null or before != hash)").select("key", "hash", "head"), "key-members")
+    keyed = lower.mapInArrow(lambda batches: _key_batches(batches, similarity), "key long, hash long, size long")
+    members = stored(keyed.select("key", "hash", "size", F.lag("hash").over(key.orderBy("hash")).alias("before"),
+                                  F.min(F.struct("hash", "size")).over(key).alias("head"), F.max("hash").over(key).alias("last"))
+                     .where("head.hash != last and (before is null or before != hash)")
+                     .select("key", "hash", "size", F.col("head.hash").alias("head"), F.col("head.size").alias("head_size")), "key-members")
+    # Lines whose lengths alone rule out the similarity are never compared.
+    alike = lambda a, b: F.abs(F.col(a) - F.col(b)) <= (1 - similarity) * F.greatest(a, b) + 1e-6
     found = _line_texts(members, distinct, texts)
-    links = _links(members.where("hash != head").withColumnRenamed("head", "hash_b"), found, similarity)
+    links = _links(members.where((F.col("hash") != F.col("head")) & alike("size", "head_size")).withColumnRenamed("head", "hash_b"), found, similarity)
     groups = stored(connected(links, "hash", "hash_b"), "head-groups")
 
     # Of two lines in different groups, one at least is outside the group of their key's head.
     tops = groups.select(F.col("node").alias("head"), F.col("component").alias("top"))
     placed = stored(members.join(groups, F.col("hash") == F.col("node"), "left").join(tops, "head", "left")
-                    .select("key", "hash", F.coalesce("component", "hash").alias("group"), F.coalesce("top", "head").alias("top")), "placed-lines")
-    others = placed.select("key", F.col("hash").alias("hash_b"), F.col("group").alias("group_b"))
+                    .select("key", "hash", "size", F.coalesce("component", "hash").alias("group"), F.coalesce("top", "head").alias("top")), "placed-lines")
+    others = placed.select("key", F.col("hash").alias("hash_b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
     left = placed.where("group != top").join(others, "key") \
-        .where("group_b = top or group < group_b") \
+        .where(((F.col("group_b") == F.col("top")) | (F.col("group") < F.col("group_b"))) & alike("size", "size_b")) \
         .select(F.least("hash", "hash_b").alias("hash"), F.greatest("hash", "hash_b").alias("hash_b"))
     labels = connected(links.union(_links(left, found, similarity)), "hash", "hash_b")
 
