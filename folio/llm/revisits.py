@@ -26,13 +26,13 @@ ROWS_PER_RANGE = 100_000
 def canonical_url(url: Column) -> Column:
     """One form for the addresses of a page.
 
-    Scheme, ``www.``, default port, fragment, tracking parameters and a final
-    slash go; the host is in lower case.  Null stays null.
+    Scheme, ``www.``, default port, fragment, tracking parameters and the path's
+    final slash go; the host is in lower case.  Null stays null.
     """
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"#.*$", ""), r"(?i)^[a-z][a-z0-9+.-]*://(www\.)?", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r":(80|443)$", "")
     rest = F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), rf"(?<=[?&])({TRACKING})(=[^&]*)?(&|$)", "")
-    return F.concat(host, F.regexp_replace(F.regexp_replace(rest, r"[?&]+$", ""), r"/+$", ""))
+    return F.concat(host, F.regexp_replace(F.regexp_replace(rest, r"[?&]+$", ""), r"^([^?]*?)/+(\?|$)", "$1$2"))
 
 
 def _lower_keys(headers: Column) -> Column:
