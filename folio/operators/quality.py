@@ -40,9 +40,8 @@ def field_fill_rates(books: DataFrame, fields: list[str] | None = None) -> DataF
         F.when(F.col("_rows") > 0, F.col("e.filled") / F.col("_rows")).alias("fill_rate"))
 
 
-def extraction_errors(records: DataFrame) -> DataFrame:
-    """Per field that ever fails to convert: pages whose errors list it, and their share."""
-    total = records.count()
+def extraction_errors(records: DataFrame, total: int) -> DataFrame:
+    """Per field that ever fails to convert: pages whose errors list it, and their share of all ``total`` pages."""
     counts = (records.select(F.explode(F.array_distinct("errors")).alias("field"))
               .groupBy("field").agg(F.count(F.lit(1)).alias("pages")))
     share = F.col("pages") / F.lit(float(total)) if total else F.lit(None).cast("double")

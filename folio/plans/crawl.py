@@ -185,7 +185,8 @@ def failed_pages(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 def extraction_errors(spark: SparkSession, base: str) -> DataFrame:
     """Failed conversions per field across all saved pages."""
-    return quality.extraction_errors(X.parse_pages(tables.book_pages(spark, base)))
+    pages = tables.book_pages(spark, base)
+    return quality.extraction_errors(X.parse_pages(pages), pages.count())
 
 
 def stale_records(spark: SparkSession, base: str) -> DataFrame:
