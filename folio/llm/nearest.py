@@ -6,10 +6,15 @@ end that suits the sign of its own component and scores every vector it meets.
 No vector further down can score more than the components at the current depth
 allow; when that bound cannot beat the k-th best score, the walk stops.  The
 blocks' results are merged by a top-k per query.
+
+A vector is shuffled once, to its block.  The queries, which are far fewer, go
+to every block and pass through it one batch at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +24,8 @@ from pyspark.sql.window import Window
 from folio.llm.tables import stored
 from folio.session import ship_package
 
-BLOCK, QUERIES = 8_000, 2_000
+#: Most vectors of a block, on average, and fewest if a small table is dealt to all cores.
+BLOCK, SMALL_BLOCK = 50_000, 2_000
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -61,6 +67,30 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.
     return best_ids, best
 
 
+def _answers(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The results of every query in its block; a block's vectors come before the queries sent to it."""
+    at, parts, lists = None, [], None
+    for batch in batches:
+        for (length, block, asked), rows in batch.groupby(["length", "block", "asked"], sort=False):
+            if at != (length, block):
+                at, parts, lists = (length, block), [], None
+            part = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.int64)
+            if not asked:
+                parts.append(part)
+                continue
+            if not parts:
+                continue
+            if lists is None:
+                parts = [tuple(np.concatenate(x) for x in zip(*parts))]
+                lists = np.argsort(parts[0][1], axis=0, kind="stable").astype(np.int32)
+            (ids, table), (query_ids, questions) = parts[0], part
+            if float(np.abs(table).max()) * np.abs(questions).max() * length < 2.0 ** 53:
+                table, questions = table.astype(float), questions.astype(float)     # exact, and faster
+            out = [(np.full(len(found), query_id), found, scores.astype(np.int64)) for query_id, (found, scores) in
+                   ((i, search_block(ids, table, i, query, lists, k)) for i, query in zip(query_ids, questions))]
+            yield pd.DataFrame({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out))})
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", *,
           k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` vectors of highest inner product.
@@ -68,8 +98,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
     Both tables hold whole-number vectors (array<long>).  A query is not its
     own result; ties go to the smaller id.  Null vectors and ids, empty vectors
     and vectors with a null take no part, and only vectors of a query's length
-    are compared with it.  A row given twice counts twice.  Scores beyond the
-    range of a long are not supported.
+    are compared with it.  A vector given twice counts twice; a query given
+    twice is asked once.  Scores beyond the range of a long are not supported.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -78,28 +108,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
         vector = F.col(vector_col)
         return stored(df.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("length"))
                       .where(F.col("id").isNotNull() & (F.col("length") > 0) & ~F.exists("vector", F.isnull)), name)
-    held, asked = dealt(vectors, "vectors"), dealt(queries, "queries")
-    blocks, groups = -(-held.count() // BLOCK) or 1, -(-asked.count() // QUERIES) or 1
-    # Every block meets every group of queries once; each pair of them is one task's work.
-    left = held.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")) \
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    right = asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def run(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = [(np.zeros(0, np.int64),) * 3]
-        if len(own) and len(wanted):
-            ids, table = own["id"].to_numpy(), np.stack(own["vector"].to_numpy()).astype(np.int64)
-            questions = np.stack(wanted["vector"].to_numpy()).astype(np.int64)
-            if float(np.abs(table).max()) * np.abs(questions).max() * table.shape[1] < 2.0 ** 53:
-                table, questions = table.astype(float), questions.astype(float)     # exact, and faster
-            lists = np.argsort(table, axis=0, kind="stable")
-            for query_id, query in zip(wanted["id"].to_numpy(), questions):
-                found, scores = search_block(ids, table, query_id, query, lists, k)
-                out.append((np.full(len(found), query_id), found, scores.astype(np.int64)))
-        return pd.DataFrame({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out))})
-    keys = ["length", "block", "group"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, FOUND)
+    held, asked = dealt(vectors, "vectors"), dealt(queries.dropDuplicates([id_col, vector_col]), "queries")
+    n = held.count()
+    blocks = max(1, -(-n // BLOCK), min(spark.sparkContext.defaultParallelism, n // SMALL_BLOCK))
+    placed = held.select("length", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"), "id", "vector")
+    sent = asked.select("length", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asked"), "id", "vector")
+    found = placed.union(sent).repartition(2 * blocks, "length", "block").sortWithinPartitions("length", "block", "asked") \
+        .mapInPandas(lambda batches: _answers(batches, k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

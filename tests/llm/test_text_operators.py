@@ -127,6 +127,19 @@ def test_search_is_exact(spark):
     assert not [r for r in got if r["query_id"] == 903]
 
 
+def test_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 40)
+    table = np.random.default_rng(3).integers(-3, 3, (300, 4))
+    held = spark.createDataFrame([(i, [int(x) for x in v]) for i, v in enumerate(table)], "vec_id long, vector array<long>")
+    asked = held.where("vec_id < 20")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest.top_k(held, asked.union(asked), k=7).collect()}
+    scores = table @ table.T
+    want = {(q, rank + 1): (i, int(scores[q, i])) for q in range(20)
+            for rank, i in enumerate(sorted(set(range(300)) - {q}, key=lambda i: (-scores[q, i], i))[:7])}
+    assert got == want
+    assert nearest.top_k(held.limit(0), asked).count() == nearest.top_k(held, asked.limit(0)).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day: datetime(2021, 1, day)
     page = "http://www.Site.example/a/?utm_source=x#top"
