@@ -2,12 +2,14 @@
 
 Lines are compared by their letters and digits in lower case.  Equal lines
 meet by hash; different ones when they share a search key and their edit
-similarity is high enough.  Four keys are the hashes of a line's beginning and
-end: if only one stretch of a line changed, what is left before or after it is
-long enough for one of them to agree.  The other keys each join two values of a
-MinHash sketch, for lines with changes in several places.  In lines so short
-that only one letter may differ, each key leaves out one letter.  No key depends
-on how many other lines there are.
+similarity is high enough.  Each key joins a MinHash value of a line's first
+half with one of its second half.  Similar lines agree in both halves, while
+lines that only share a passage, however frequent, rarely do, so they are not
+compared.  Lines too short for such sketches also get hashes of their beginning
+and end: if only one stretch changed, what is left before or after it is long
+enough for one of them to agree.  In lines so short that only one letter may
+differ, each key leaves out one letter.  No key depends on how many other lines
+there are.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from folio.llm.tables import free_name, sent_whole, stored
 from folio.llm.wordblocks import BASE, BYTE_VALUES, INVERSE, byte_blocks, give_back, mix, powers, span_hashes
 from folio.session import ship_package, spread
 
-#: Bytes of a feature of the sketch, and values in a sketch.
-FEATURE, SKETCH = 10, 10
+#: Bytes of a feature of the sketches, and values in the sketch of each half of a line.
+FEATURE, SKETCH = 10, 16
+#: Lines of more bytes are found by their sketches alone.
+MOST_BY_ENDS = 120
 #: Bytes of text that are hashed at a time, so that the work stays in the processor's cache.
 BLOCK = 250_000
 LINES = "id long, own long, line int, hash long"
@@ -59,16 +63,20 @@ def end_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, similarity: f
 
 
 def sketch_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-    """Pairs of neighbouring values of every line's MinHash sketch; ``own`` for lines shorter than a feature."""
+    """MinHash values of every line's two halves, one of each to a key; ``own`` for lines with less than two features."""
     padded = np.r_[text, np.zeros(FEATURE, np.uint8)]
     first, second = (np.ndarray(len(text) + 1, "<u8", padded, offset=k, strides=(1,)) for k in (0, FEATURE - 8))
     features = first * np.uint64(BASE)
     features = ((features ^ (features >> np.uint64(32))) + second) * np.uint64(0xBF58476D1CE4E5B9)
     features = (features >> np.uint64(32)).astype(np.uint32)
     # Features that would reach into the next line are cut off.
-    cuts = np.stack([start, np.maximum(end - FEATURE + 1, start + 1)], axis=1).ravel()
-    least = [np.minimum.reduceat(features * order, cuts)[::2].astype(np.uint64) for order in _orders]
-    return [np.where(end - start < FEATURE, own, mix(a << np.uint64(32) | b)) for a, b in zip(least, least[1:] + least[:1])]
+    last = np.maximum(end - FEATURE + 1, start + 1)
+    cuts = np.stack([start, (start + last) // 2, last], axis=1).ravel()
+    out = []
+    for order in _orders:
+        least = np.minimum.reduceat(features * order, cuts).astype(np.uint64)
+        out.append(np.where(end - start <= FEATURE, own, mix(least[::3] << np.uint64(32) | least[1::3])))
+    return out
 
 
 def letter_keys(text: np.ndarray, start: np.ndarray, end: np.ndarray, most: int) -> list[np.ndarray]:
@@ -124,7 +132,10 @@ def _key_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
             found = []
             if (long := changes > 1).any():
                 a, b, c, n = start[long], end[long], own[long], letters[long]
-                found += [(key, c, n) for key in end_keys(text, a, b, similarity) + sketch_keys(text, a, b, c)]
+                found += [(key, c, n) for key in sketch_keys(text, a, b, c)]
+            if (middle := long & (end - start <= MOST_BY_ENDS)).any():
+                a, b, c, n = start[middle], end[middle], own[middle], letters[middle]
+                found += [(key, c, n) for key in end_keys(text, a, b, similarity)]
             if (short := changes == 1).any():
                 a, b, c, n = start[short], end[short], own[short], letters[short]
                 found += [(key[key > 0], c[key > 0], n[key > 0]) for key in [c, *letter_keys(text, a, b, int((b - a).max()))]]
@@ -202,8 +213,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smallest number.  ``own`` is the XXH64 hash of the text, which tells
     different texts under one id apart.  Two lines are linked if their edit similarity is at least
     ``similarity`` and they share a search key; a group is what links reach.
-    Lines that differ in one stretch always share a key; with changes in
-    several places a pair can be missed, the more likely the more there are.
+    A pair of long lines can be missed, the more likely the more places differ.
+    Up to ``MOST_BY_ENDS`` bytes, lines that differ in one stretch always share a key.
     Lines so short that one letter may differ at most (5 to 9 letters at 0.8)
     are linked among themselves, and never missed.
 
@@ -246,7 +257,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     grouped = distinct.join(labels, F.col("hash") == F.col("node"), "left").where(F.col("repeated") | F.col("node").isNotNull()) \
         .select("hash", F.coalesce("component", "hash").alias("component"), "first")
-    first = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    first = sent_whole(stored(grouped.groupBy("component").agg(F.min("first").alias("first")), "first-lines"))
     stays = stored(grouped.drop("first").join(first, "component").select("hash", "first"), "kept-lines")
     return lines.join(stays, "hash").where(F.struct("id", "own", "line") != F.col("first")).select("id", "own", "line")
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from folio.llm import components, lines, simhash, substrings
@@ -127,6 +129,42 @@ def test_lines_with_one_changed_letter_or_word_are_linked(spark, words):
     assert sorted(r["id"] for r in lines.repeated_lines(table).collect()) == list(range(1, len(rows), 2))
 
 
+def line_keys(rows):
+    """The search keys of every line."""
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())})
+    found = [np.concatenate(x) for x in zip(*[(b.column("key").to_numpy(), b.column("hash").to_numpy())
+                                              for row in range(len(rows)) for b in lines._key_batches(iter([batch.slice(row, 1)]), 0.8)])]
+    owners = {}
+    for key, line in zip(*found):
+        owners.setdefault(int(line), set()).add(int(key))
+    return list(owners.values())
+
+
+def test_share_of_similar_lines_that_meet(words):
+    """Lines with one word in ten changed, or a fifth of the line replaced or cut in one place."""
+    rng, pairs = random.Random(9), 150
+    for size in (12, 30, 60):
+        for change in ("words", "stretch", "cut"):
+            met = 0
+            for _ in range(pairs):
+                a = [rng.choice(words)[:5].ljust(5, "x") for _ in range(size)]
+                b, n = list(a), size // 5
+                at = rng.randrange(size - n)
+                for k in rng.sample(range(size), size // 10) if change == "words" else range(at, at + n):
+                    b[k] = "".join(rng.choices("abcdefghij", k=5)) if change != "cut" else ""
+                first, second = line_keys(["".join(a), "".join(b)])
+                met += bool(first & second)
+            assert met >= 0.95 * pairs, (size, change, met)
+
+
+def test_lines_that_share_a_frequent_passage_are_not_compared(words):
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choice(words) for _ in range(n))
+    passage = text(25)
+    keys = line_keys([f"{passage} {text(35)}" for _ in range(60)])
+    assert sum(bool(keys[i] & keys[j]) for i in range(60) for j in range(i)) < 60
+
+
 def test_variants_are_found_among_many_lines_that_share_their_keys(spark, words):
     rng = random.Random(9)
     opening, ending = "".join(words[:12])[:60], "".join(words[12:24])[:60]
@@ -149,8 +187,6 @@ def test_short_lines_with_one_changed_letter_are_linked(spark):
 
 def test_many_numbers_make_no_quadratic_work(spark):
     numbers = spark.range(20_000).selectExpr("id as doc_id", "lpad(pmod(id * 7919, 1000000), 6, '0') as text").toPandas()
-    import numpy as np
-    import pyarrow as pa
     batch = pa.RecordBatch.from_pandas(numbers.rename(columns={"doc_id": "id"}))
     keys = np.concatenate([b.column("key").to_numpy() for b in lines._key_batches(iter([batch]), 0.8)])
     _, sizes = np.unique(keys, return_counts=True)
