@@ -2,12 +2,13 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from folio.llm import components, lines, simhash, substrings
+from folio.llm import components, lines, simhash, substrings, tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -191,3 +192,15 @@ def test_many_numbers_make_no_quadratic_work(spark):
     keys = np.concatenate([b.column("key").to_numpy() for b in lines._key_batches(iter([batch]), 0.8)])
     _, sizes = np.unique(keys, return_counts=True)
     assert len(keys) <= 8 * 20_000 and (sizes.astype(int) ** 2).sum() < 60 * 20_000
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before, setting = files(), spark.conf.get(tables.SHUFFLE_CLEANUP)
+    kept = tables.stored(spark.range(1000).repartition(3, "id"), "test-ids")
+    deadline = time.time() + 10
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
+    assert spark.conf.get(tables.SHUFFLE_CLEANUP) == setting and kept.distinct().count() == 1000
