@@ -204,3 +204,21 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not files() - before
     assert spark.conf.get(tables.SHUFFLE_CLEANUP) == setting and kept.distinct().count() == 1000
+
+
+def test_search_keys_come_in_turns_and_only_wanted_texts_are_read(spark, words):
+    rng = random.Random(8)
+    rows = ["\n".join(" ".join(rng.choice(words) for _ in range(rng.randint(1, 30))) for _ in range(5)) for _ in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.lower() for t in rows]), pa.array(range(40)), pa.array(range(40))], ["text", "id", "own"])
+    keys = lambda *turn: sorted(zip(*(np.concatenate([b.column(c).to_numpy() for b in lines._key_batches(iter([batch]), 0.8, *turn)]).tolist()
+                                      for c in ("key", "hash", "size"))))
+    turns = [keys(turn) for turn in range(lines.TURNS)]
+    assert sorted(sum(turns, [])) == keys() and max(map(len, turns)) < 0.7 * len(keys())
+
+    hashes = [h for b in lines._line_batches(iter([batch])) for h in b.column("hash").to_pylist()]
+    plain = [re.sub("[^a-z]", "", line) for t in rows for line in t.split("\n")]
+    wanted = spark.createDataFrame([(h,) for h in hashes[::7] * 2], "hash long")
+    marks = lines._marks(wanted)
+    assert sum(b.num_rows for b in lines._text_batches(iter([batch]), marks)) < 40
+    lower = spark.createDataFrame(list(zip(rows, range(40), range(40))), "text string, id long, own long")
+    assert sorted(map(tuple, lines._line_texts(wanted, lower).collect())) == sorted(set(zip(hashes[::7], plain[::7])))
