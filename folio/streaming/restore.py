@@ -26,11 +26,20 @@ from folio.streaming import seen
 from folio.streaming.ingest import batch_name, stored_keys
 
 
-def dump_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Dump text files arriving in ``folder``, one row per line with its file and split."""
-    stream = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").text(folder))
-    return stream.select(F.col("_metadata.file_path").alias("file"),
+#: Text that one micro-batch restores.  Each reads the stored keys once, so a backlog of many small dumps needs few.
+BATCH_BYTES = 1 << 30
+
+
+def dump_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Dump text files arriving in ``folder``, one row per line with its file and split.
+
+    ``file`` holds the time of arrival before the path, so files sort as they
+    came.  A micro-batch takes ``files_per_batch`` files, or ``BATCH_BYTES`` of them.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.option(*limit).option("recursiveFileLookup", "true").text(folder)
+    return stream.select(F.struct(F.col("_metadata.file_modification_time").alias("arrived"),
+                                  F.col("_metadata.file_path").alias("path")).alias("file"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.col("value"))
 
@@ -52,7 +61,7 @@ def restore_batch(batch: DataFrame, target: str, rejected: str) -> None:
     spark = batch.sparkSession
     lines = _number(batch)
     dump_status = dumps.validate_dump_files(lines).cache()
-    dumps.rejection_reason(dump_status).write.mode("append").parquet(rejected)
+    dumps.rejection_reason(dump_status).withColumn("file", F.col("file.path")).write.mode("append").parquet(rejected)
     fresh = dumps.first_records(lines, dump_status, stored_keys(spark, target))
     write_catalogue(fresh.select(*CATALOGUE_COLUMNS), target)
     dump_status.unpersist()

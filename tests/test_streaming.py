@@ -172,3 +172,23 @@ def test_a_running_top_and_correlations_follow_each_batch(spark):
     want = stats.spearman(kept, "votes_count_litres", "reviews_count").first()
     got = {r["analysis"]: (r["n"], r["spearman"]) for r in spark.read.parquet(f"{work}/rho").collect()}
     assert got["none"] == (0, None) and got["one"][0] == want["n"] and abs(got["one"][1] - want["spearman"]) < 1e-12
+
+
+def test_a_backlog_of_dumps_is_restored_in_one_batch_in_order_of_arrival(spark):
+    work = tempfile.mkdtemp(prefix="folio-test-")
+    os.makedirs(f"{work}/in")
+    start = time.time() - 100
+    # Made-up dumps; names fall while times rise, and each holds a key of its own and a common one.
+    for i in range(5):
+        path = f"{work}/in/dump-{9 - i}.json"
+        with open(path, "w") as f:
+            f.write('[\n{"count": 2},\n{"key": "/own-%d/", "author": "A"},\n{"key": "/common/", "author": "A%d"}\n]' % (i, i))
+        os.utime(path, (start + i, start + i))
+    with open(f"{work}/in/broken.json", "w") as f:
+        f.write("no dump")
+    q = restore.restore_stream(restore.dump_file_stream(spark, f"{work}/in"), f"{work}/target", f"{work}/rejected", f"{work}/ck")
+    q.awaitTermination()
+    assert [p["batchId"] for p in q.recentProgress if p["numInputRows"]] == [0]
+    got = {r["key"]: r["author"] for r in spark.read.parquet(f"{work}/target").collect()}
+    assert got == {"/common/": "A0"} | {f"/own-{i}/": "A" for i in range(5)}
+    assert [r["file"].rsplit("/", 1)[1] for r in spark.read.parquet(f"{work}/rejected").collect()] == ["broken.json"]
