@@ -7,8 +7,10 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from folio.operators import extract
 from folio.schema import CATALOGUE_SCHEMA, STORED_SCHEMA
 from folio.streaming import counts, ingest, restore
 
@@ -192,3 +194,10 @@ def test_a_backlog_of_dumps_is_restored_in_one_batch_in_order_of_arrival(spark):
     got = {r["key"]: r["author"] for r in spark.read.parquet(f"{work}/target").collect()}
     assert got == {"/common/": "A0"} | {f"/own-{i}/": "A" for i in range(5)}
     assert [r["file"].rsplit("/", 1)[1] for r in spark.read.parquet(f"{work}/rejected").collect()] == ["broken.json"]
+
+
+def test_pages_are_read_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(450)], "html": [page(f"T{i}", "A") for i in range(450)]})
+    out = list(extract._raw_fields_mapper(extract.SHOP_PROFILE, ["url"], "html")(iter([batch])))
+    assert max(b.num_rows for b in out) == extract.PAGES_AT_ONCE
+    assert [t for b in out for t in b.column("book_name").to_pylist()] == [f"T{i}" for i in range(450)]
