@@ -43,7 +43,8 @@ def health_batch(pages: DataFrame, batch_id: int, folder: str) -> None:
     """Store the facts of one batch and publish the days it changed."""
     spark = pages.sparkSession
     own = f"{folder}/facts/batch={batch_id}"
-    page_facts(pages).write.mode("overwrite").partitionBy("day").parquet(own)
+    # A day's facts of a batch go to one file, and the days are dealt over the cores.
+    page_facts(pages).repartition(spark.sparkContext.defaultParallelism, "day").write.mode("overwrite").partitionBy("day").parquet(own)
     facts = spark.read.schema("url string, fetched_at bigint, failed boolean, with_errors boolean, batch bigint, day date") \
         .parquet(f"{folder}/facts")
     changed = [r["day"] for r in facts.where(F.col("batch") == batch_id).select("day").distinct().collect()]

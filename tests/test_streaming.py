@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import extract
 from folio.schema import CATALOGUE_SCHEMA, STORED_SCHEMA
-from folio.streaming import counts, ingest, restore
+from folio.streaming import counts, health, ingest, restore
 
 BASE = "https://www.bookshop.example"
 
@@ -201,3 +201,15 @@ def test_pages_are_read_a_few_at_a_time():
     out = list(extract._raw_fields_mapper(extract.SHOP_PROFILE, ["url"], "html")(iter([batch])))
     assert max(b.num_rows for b in out) == extract.PAGES_AT_ONCE
     assert [t for b in out for t in b.column("book_name").to_pylist()] == [f"T{i}" for i in range(450)]
+
+
+def test_health_facts_have_one_file_a_day(spark):
+    work = tempfile.mkdtemp(prefix="folio-test-")
+    pages = spark.range(60, numPartitions=6).select(
+        F.concat(F.lit(BASE + "/"), "id").alias("url"), F.timestamp_seconds(1_620_000_000 + F.col("id") % 3 * 86_400).alias("fetched_at"),
+        F.lit(page("T", "A")).alias("html"))
+    health.health_batch(pages, 0, work)
+    for day in os.listdir(f"{work}/facts/batch=0"):
+        if day.startswith("day="):
+            assert len([f for f in os.listdir(f"{work}/facts/batch=0/{day}") if f.endswith(".parquet")]) == 1
+    assert [r["pages"] for r in health.read_health(spark, work).collect()] == [20] * 3
