@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from folio.llm import components, lines, simhash, substrings, tables
+from folio.llm import components, lines, simhash, substrings, tables, wordblocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,6 +75,13 @@ def test_repeated_passages(docs, texts):
     assert substrings.drop_repeated(docs.limit(0)).count() == 0
 
 
+def test_workers_keep_small_tables_for_short_texts(monkeypatch):
+    monkeypatch.setattr(wordblocks, "_POWERS", {})
+    assert [int(x) for x in wordblocks.powers(3, 4)] == [1, 3, 9, 27] and len(wordblocks.powers(3, 0)) == 0
+    wordblocks.powers(3, 1000)
+    assert len(wordblocks._POWERS[3]) < 2000
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog beside the old river bank every single morning before the sun comes up"
     rows = [(1, f"{line}\nonly here"), (2, f"{line.title()}!\nsecond text\n"), (3, f"{line}\n\n- -"), (4, None), (5, ""),
